@@ -21,7 +21,7 @@ from pricetide.functions import (
     parse_scrape_time,
     trim_spaces,
 )
-from pricetide.sources.tables import raw_prices, raw_products
+from pricetide.sources.tables import PRICE_COLUMNS, raw_products, require_columns
 
 STG_PRODUCTS_COLUMNS = [
     "product_daily_id", "vendor", "product_name", "brand", "units", "sku", "upc", "detail_url",
@@ -58,9 +58,10 @@ def stg_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_prices(raw: DataFrame) -> DataFrame:
-    """Parse and classify every raw price row, before any row is dropped."""
-    p = raw_prices(raw)
+def typed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Parse and classify every raw price row, before any row is dropped.
+    Columns named in ``keep`` pass through unchanged."""
+    p = require_columns(raw, PRICE_COLUMNS + list(keep), "PRICE")
     current_raw = clean_text(F.col("current_price"))
     old_raw = clean_text(F.col("old_price"))
     current = parse_money(current_raw)
@@ -75,6 +76,7 @@ def typed_prices(raw: DataFrame) -> DataFrame:
         current.alias("current_price"),
         parse_money(old_raw).alias("old_price"),
         old_raw.isNotNull().alias("is_on_sale"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -14,7 +14,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Shared models, in dependency order.
-BASE_MODELS = ["stg_products", "typed_prices", "stg_prices", "int_products", "dim_products", "dim_date", "fct_prices"]
+BASE_MODELS = [
+    "stg_products", "typed_prices", "stg_prices", "int_products", "dim_products", "dim_date", "fct_prices",
+    "enriched_facts", "valid_facts", "trend_rows",
+]
 
 
 def sql_text(name: str) -> str:
