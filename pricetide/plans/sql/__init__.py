@@ -9,6 +9,7 @@ results with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -43,6 +44,38 @@ def reference_sql(name: str, tables: dict[str, str] | None = None) -> str:
             continue
         text = sql_text(model)
         for raw in tables or {}:
-            text = text.replace(f"FROM {raw}\n", f"FROM {raw}_input\n").replace(f"FROM {raw}", f"FROM {raw}_input")
+            text = re.sub(rf"\bFROM {raw}\b", f"FROM {raw}_input", text)
         ctes.append(f"{model} AS (\n{text}\n)")
     return "WITH " + ",\n".join(ctes) + extra + "\n" + body
+
+
+# Raw inputs of jobs that read other tables than the current delivery.
+APPENDED_PRICES = """
+SELECT * FROM price_observations
+UNION ALL
+SELECT * FROM price_increment
+WHERE CASE WHEN regexp_full_match(trim(nowtime, ' '),
+               '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?)?')
+           THEN TRY_CAST(trim(nowtime, ' ') AS TIMESTAMP) END > (
+    SELECT max(CASE WHEN regexp_full_match(trim(nowtime, ' '),
+                       '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?)?')
+                   THEN TRY_CAST(trim(nowtime, ' ') AS TIMESTAMP) END)
+    FROM price_observations)
+"""
+BOTH_PRICE_FILES = "SELECT * FROM price_observations UNION ALL SELECT * FROM price_increment"
+BOTH_PRODUCT_FILES = "SELECT * FROM product_listings UNION ALL SELECT * FROM product_refresh"
+
+# Jobs whose reference SQL runs the shared models over other inputs.
+INPUTS = {
+    "drift_match_rate": {"price_observations": APPENDED_PRICES, "product_listings": "SELECT * FROM product_refresh"},
+    "price_upsert": {"price_observations": BOTH_PRICE_FILES},
+    "stream_staged_prices": {"price_observations": BOTH_PRICE_FILES},
+    "stream_mart_price_trends": {"price_observations": BOTH_PRICE_FILES},
+    "stream_fact_match_rate": {"price_observations": BOTH_PRICE_FILES},
+    "product_refresh_merge": {"product_listings": BOTH_PRODUCT_FILES},
+}
+
+
+def job_sql(name: str) -> str:
+    """Reference SQL for job ``name``, over the inputs that job reads."""
+    return reference_sql(name, INPUTS.get(name))
