@@ -76,6 +76,19 @@ INPUTS = {
 }
 
 
+# Jobs whose result is another job's result over their inputs.
+SAME_AS = {
+    "daily_refresh": "quality_report",
+    "full_refresh_load": "raw_csv_scan",
+    "price_upsert": "stg_prices",
+    "stream_staged_prices": "stg_prices",
+    "stream_mart_price_trends": "mart_price_trends",
+    "stream_fact_match_rate": "fact_match_rate",
+    "product_refresh_merge": "dim_products",
+}
+INPUTS["product_identity_clusters"] = {"product_listings": BOTH_PRODUCT_FILES}
+
+
 def job_sql(name: str) -> str:
     """Reference SQL for job ``name``, over the inputs that job reads."""
-    return reference_sql(name, INPUTS.get(name))
+    return reference_sql(SAME_AS.get(name, name), INPUTS.get(name))
