@@ -20,15 +20,23 @@ def money_cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
-def classify_price_format(raw: Column, parsed: Column) -> Column:
-    """Label a raw current-price text, ignoring case; the first match wins:
+def classify_lowered(lowered: Column, parsed: Column) -> Column:
+    """Label a lower-cased raw current-price text; the first match wins:
     '/lb' or a '/' later followed by 'g' is a unit price; '/$' or 'for' a
     multi-buy; 'avg' or 'ea' an estimate; a readable amount a plain price;
-    anything else (NULL included) is 'other'."""
+    anything else (NULL included) is 'other'. Plain substring tests: a 'g'
+    after some '/' is a 'g' after the first '/'."""
+    first_slash = F.instr(lowered, "/")
+    slash_then_g = (first_slash > 0) & F.substr(lowered, first_slash + 1).contains("g")
     return (
-        F.when(raw.ilike("%/lb%") | raw.ilike("%/%g%"), F.lit("unit_price"))
-        .when(raw.ilike("%/$%") | raw.ilike("%for%"), F.lit("multi_buy"))
-        .when(raw.ilike("%avg%") | raw.ilike("%ea%"), F.lit("estimated"))
+        F.when(lowered.contains("/lb") | slash_then_g, F.lit("unit_price"))
+        .when(lowered.contains("/$") | lowered.contains("for"), F.lit("multi_buy"))
+        .when(lowered.contains("avg") | lowered.contains("ea"), F.lit("estimated"))
         .when(parsed.isNotNull(), F.lit("plain_price"))
         .otherwise(F.lit("other"))
     )
+
+
+def classify_price_format(raw: Column, parsed: Column) -> Column:
+    """Label a raw current-price text, ignoring case (see classify_lowered)."""
+    return classify_lowered(F.lower(raw), parsed)

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions import (
-    blank_to_null,
-    classify_price_format,
     clean_text,
     parse_money,
     parse_scrape_time,
     trim_spaces,
 )
+from pricetide.functions.money import classify_lowered
 from pricetide.sources.tables import PRICE_COLUMNS, raw_products, require_columns
 
 STG_PRODUCTS_COLUMNS = [
@@ -30,11 +29,11 @@ STG_PRICES_COLUMNS = [
     "product_daily_id", "observed_at", "current_price_raw", "old_price_raw", "price_per_unit_raw",
     "status_note", "price_format", "current_price", "old_price", "is_on_sale",
 ]
-# The columns that decide which row of one (id, time) survives, in order.
-_DEDUP_ORDER = [
-    "current_price", "current_price_raw", "old_price_raw", "price_per_unit_raw",
-    "status_note", "price_format", "old_price", "is_on_sale",
-]
+# The columns that decide which row of one (id, time) survives, in order:
+# the cheapest, NULL prices last, then the remaining columns ascending with
+# NULLs last. The format, old price and sale flag are functions of these
+# texts, so they can never break a tie and are left out of the sort.
+_DEDUP_ORDER = ["current_price", "current_price_raw", "old_price_raw", "price_per_unit_raw", "status_note"]
 
 
 def product_keep_condition(id_col, vendor_col):
@@ -58,28 +57,46 @@ def stg_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Parse and classify every raw price row, before any row is dropped.
-    Columns named in ``keep`` pass through unchanged."""
+def parsed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Trimmed texts, parsed scrape time and parsed current price of every
+    raw price row: everything deduplication needs. Columns named in
+    ``keep`` pass through unchanged."""
     p = require_columns(raw, PRICE_COLUMNS + list(keep), "PRICE")
     current_raw = clean_text(F.col("current_price"))
-    old_raw = clean_text(F.col("old_price"))
-    current = parse_money(current_raw)
     return p.select(
         trim_spaces(F.col("product_id")).alias("product_daily_id"),
         parse_scrape_time(F.col("nowtime")).alias("observed_at"),
         current_raw.alias("current_price_raw"),
-        old_raw.alias("old_price_raw"),
+        clean_text(F.col("old_price")).alias("old_price_raw"),
         clean_text(F.col("price_per_unit")).alias("price_per_unit_raw"),
         clean_text(F.col("other")).alias("status_note"),
-        classify_price_format(current_raw, current).alias("price_format"),
-        current.alias("current_price"),
-        parse_money(old_raw).alias("old_price"),
-        old_raw.isNotNull().alias("is_on_sale"),
+        parse_money(current_raw).alias("current_price"),
         *[F.col(c) for c in keep],
     )
 
 
+def classified(parsed: DataFrame) -> DataFrame:
+    """Add the price format, the parsed old price and the sale flag, all
+    functions of the raw texts. The lower-cased text is projected once, and
+    Spark keeps it as its own expression rather than repeating it per test."""
+    lowered = parsed.withColumn("_lowered", F.lower(F.col("current_price_raw")))
+    extra = [c for c in parsed.columns if c not in STG_PRICES_COLUMNS]
+    return lowered.select(
+        "product_daily_id", "observed_at", "current_price_raw", "old_price_raw", "price_per_unit_raw",
+        "status_note",
+        classify_lowered(F.col("_lowered"), F.col("current_price")).alias("price_format"),
+        "current_price",
+        parse_money(F.col("old_price_raw")).alias("old_price"),
+        F.col("old_price_raw").isNotNull().alias("is_on_sale"),
+        *extra,
+    )
+
+
+def typed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Parse and classify every raw price row, before any row is dropped."""
+    return classified(parsed_prices(raw, keep))
+
+
 def dedup_rank() -> F.Column:
     """Row number within one (daily id, scrape time); 1 is the survivor."""
     w = Window.partitionBy("product_daily_id", "observed_at").orderBy(
@@ -88,14 +105,20 @@ def dedup_rank() -> F.Column:
     return F.row_number().over(w)
 
 
-def dedup_prices(typed: DataFrame) -> DataFrame:
+def dedup_prices(rows: DataFrame) -> DataFrame:
     """Keep the cheapest row per (daily id, scrape time), NULL ids grouping
-    together. Spark turns the rank filter into a per-partition top-1 before
-    the shuffle, so repeated rows are dropped map-side."""
-    return typed.withColumn("_rank", dedup_rank()).where(F.col("_rank") == 1).drop("_rank")
+    together.
+
+    The survivor test is written as ``rank - 1 == 0`` so that Spark does not
+    add a map-side partial top-1: with a few percent of repeated rows it
+    would sort every row before the shuffle as well as after it, to drop
+    only those few.
+    """
+    return rows.withColumn("_rank", dedup_rank()).where(F.col("_rank") - 1 == 0).drop("_rank")
 
 
 def stg_prices(raw: DataFrame) -> DataFrame:
-    """Typed, classified, deduplicated prices."""
-    typed = typed_prices(raw).where(F.col("observed_at").isNotNull())
-    return dedup_prices(typed).select(*STG_PRICES_COLUMNS)
+    """Typed, classified, deduplicated prices. Formats are assigned after
+    the deduplication shuffle, to the surviving rows only."""
+    parsed = parsed_prices(raw).where(F.col("observed_at").isNotNull())
+    return classified(dedup_prices(parsed)).select(*STG_PRICES_COLUMNS)

@@ -224,3 +224,28 @@ def approx_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable sample of 25 valid facts per vendor and month."""
     return approx.price_audit_sample(_models(spark, data_dir).valid_facts)
+
+
+# Comparison across pack sizes and vendors, and forecasts ---------------------------
+
+def parse_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prices with their per-unit text read into a price per
+    kilogram, litre or item."""
+    from pricetide.operators import unit_prices
+
+    return unit_prices.parse_unit_prices(_models(spark, data_dir).stg_prices)
+
+
+def match_products_without_upc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products without a barcode matched across vendors by name and size."""
+    from pricetide.operators import matching
+
+    m = _models(spark, data_dir)
+    return matching.match_products_without_upc(m.stg_products, m.int_products)
+
+
+def forecast_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's median valid price forecast for the next three months."""
+    from pricetide.operators import forecast
+
+    return forecast.forecast_vendor_prices(_models(spark, data_dir).mart_price_trends)
