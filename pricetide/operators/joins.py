@@ -2,8 +2,9 @@
 
 A lookup side is broadcast only after its size has been measured: the exact
 row count and the exact bytes of its columns come from one aggregate over
-that side. Beyond the limit the join shuffles both sides on the key, and
-keys that hold a large share of the big side (the feed has one id holding a
+that side. Beyond the limit the join shuffles both sides on the key and
+builds a hash table from the lookup side in each partition (so the big
+side is never sorted), and keys that hold a large share of the big side (the feed has one id holding a
 tenth of all prices) are split off first and joined against a broadcast of
 just their lookup rows, so no single task receives a hot key's rows.
 """
@@ -73,13 +74,13 @@ def lookup_join(
         return big.join(F.broadcast(lookup), key, how)
     hot = hot_keys(big, key, hot_key_rows)
     if not hot:
-        return big.join(lookup, key, how)
+        return big.join(lookup.hint("shuffle_hash"), key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     hot_lookup = lookup.where(is_hot)
     if not fits_broadcast(hot_lookup, max_broadcast_bytes):
         # Lookup rows of the hot keys are themselves too many to broadcast:
         # leave the split to adaptive skew-join handling.
-        return big.join(lookup, key, how)
+        return big.join(lookup.hint("shuffle_hash"), key, how)
     hot_part = big.where(is_hot).join(F.broadcast(hot_lookup), key, how)
-    cold_part = big.where(~is_hot).join(lookup.where(~is_hot), key, how)
+    cold_part = big.where(~is_hot).join(lookup.where(~is_hot).hint("shuffle_hash"), key, how)
     return hot_part.unionByName(cold_part)

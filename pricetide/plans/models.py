@@ -41,6 +41,17 @@ class StarModels:
                     prices: str = "price_observations", **kwargs) -> "StarModels":
         return cls(spark, read_table(spark, data_dir, products), read_table(spark, data_dir, prices), **kwargs)
 
+    def materialize(self, work_dir: str, names=("stg_prices", "int_products", "fct_prices")) -> "StarModels":
+        """Write the named models once as Parquet below ``work_dir`` (a
+        folder in the shared checkpoint location) and read them back, so
+        several jobs over them reuse the result instead of recomputing the
+        deduplication and the join, and lineage is cut."""
+        for name in names:
+            path = f"{work_dir.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = self.spark.read.parquet(path)
+        return self
+
     @cached_property
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.raw_products)
