@@ -43,24 +43,44 @@ def approx_price_deciles(trend_rows: DataFrame, accuracy: int = ACCURACY) -> Dat
 
 
 SAMPLE_COLUMNS = ["vendor", "price_month", "product_key", "observed_at", "current_price", "is_on_sale"]
+_TWO_53 = float(2 ** 53)
+
+
+def _uniform(seed: int, cols: list, i) -> F.Column:
+    """A pseudo-random number in (0, 1) from a hash of the seed, the
+    columns and ``i``."""
+    h = F.xxhash64(F.lit(seed), *cols, i)
+    return (F.pmod(h, F.lit(2 ** 53)).cast("double") + 0.5) / _TWO_53
 
 
 def price_audit_sample(valid: DataFrame, k: int = 25, seed: int = 17) -> DataFrame:
     """Exactly min(k, n) valid facts per vendor and month, drawn uniformly
     without replacement and repeatably for a seed.
 
-    Each fact gets a pseudo-random draw from a hash of the seed, its content
-    and its occurrence number among identical facts, so the draw depends on
-    neither partitioning nor row order. Keeping the k smallest draws per
-    group is a per-task top-k before the shuffle, so a huge vendor-month
-    sends only k rows per task onward.
+    Conceptually every fact gets an independent uniform draw and the k
+    smallest draws per group win. Identical facts are first counted instead
+    of kept (one aggregation, partial per task, so a huge group of copies
+    costs one row per task). For a fact with m copies only the smallest
+    min(m, k) of its m draws can win, and those are generated directly as
+    the first order statistics of m uniforms (each from a hash of the seed,
+    the fact and its rank), so at most k rows per distinct fact go on. The
+    k smallest per group are a top-k per task before the shuffle.
     """
     facts = valid.select(
         "vendor", month_start(F.col("observed_at")).alias("price_month"), "product_key", "observed_at",
         "current_price", "is_on_sale", "product_daily_id", "price_format", "old_price")
     content = facts.columns
-    twins = Window.partitionBy(*content).orderBy(F.lit(1))
-    numbered = facts.withColumn("_copy", F.row_number().over(twins))
-    drawn = numbered.withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in content], F.col("_copy")))
-    pick = Window.partitionBy("vendor", "price_month").orderBy("_draw", *content, "_copy")
+    counted = facts.groupBy(*content).agg(F.count(F.lit(1)).alias("_m"))
+    keys = [F.col(c) for c in content]
+    m = F.col("_m")
+
+    def next_order_statistic(acc, i):
+        previous = F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0))
+        gap = F.lit(1.0) - F.pow(_uniform(seed, keys, i), F.lit(1.0) / (m - i).cast("double"))
+        return F.concat(acc, F.array(previous + (F.lit(1.0) - previous) * gap))
+
+    draws = F.aggregate(F.sequence(F.lit(0), F.least(m, F.lit(k)).cast("int") - 1),
+                        F.array().cast("array<double>"), next_order_statistic)
+    drawn = counted.select(*content, F.explode(draws).alias("_draw"))
+    pick = Window.partitionBy("vendor", "price_month").orderBy("_draw", *content)
     return drawn.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") <= k).select(*SAMPLE_COLUMNS)

@@ -7,7 +7,9 @@ smallest label of its ids and every id the smallest label of its links,
 until no label changes; labels start as the ids themselves, so a
 component's final label is its smallest id. Each round is two partial
 aggregations and a join, and lineage is cut every round through the shared
-checkpoint folder so a long chain of rounds stays cheap to recover.
+checkpoint folder so a long chain of rounds stays cheap to recover. Both
+joins are size-checked lookup joins, so a link shared by a huge number of
+ids is split off rather than sent to one task.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.joins import lookup_join
 from pricetide.session import checkpoint_root
 
 
@@ -39,8 +42,8 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, label): the smallest id reachable from each id."""
     labels = _cut(edges.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
-        link_label = edges.join(labels, "id").groupBy("link").agg(F.min("label").alias("label"))
-        proposed = edges.join(link_label, "link").groupBy("id").agg(F.min("label").alias("new_label"))
+        link_label = lookup_join(edges, labels, "id", "inner").groupBy("link").agg(F.min("label").alias("label"))
+        proposed = lookup_join(edges, link_label, "link", "inner").groupBy("id").agg(F.min("label").alias("new_label"))
         joined = labels.join(proposed, "id", "left").select(
             "id", "label", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("new_label"))
         joined = _cut(joined)

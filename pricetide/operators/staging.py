@@ -109,12 +109,11 @@ def dedup_prices(rows: DataFrame) -> DataFrame:
     """Keep the cheapest row per (daily id, scrape time), NULL ids grouping
     together.
 
-    The survivor test is written as ``rank - 1 == 0`` so that Spark does not
-    add a map-side partial top-1: with a few percent of repeated rows it
-    would sort every row before the shuffle as well as after it, to drop
-    only those few.
+    Spark plans the rank filter as a top-1 per key in every task before the
+    shuffle and again after it, so even one (id, time) whose copies were a
+    third of the feed reaches the exchange as at most one row per task.
     """
-    return rows.withColumn("_rank", dedup_rank()).where(F.col("_rank") - 1 == 0).drop("_rank")
+    return rows.withColumn("_rank", dedup_rank()).where(F.col("_rank") == 1).drop("_rank")
 
 
 def stg_prices(raw: DataFrame) -> DataFrame:

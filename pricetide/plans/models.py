@@ -52,6 +52,13 @@ class StarModels:
             self.__dict__[name] = self.spark.read.parquet(path)
         return self
 
+    def publish_views(self, names=("stg_products", "stg_prices", "int_products")) -> list[str]:
+        """Expose models as temporary views for SQL users; a view does no
+        work until a query reads it."""
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+        return list(names)
+
     @cached_property
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.raw_products)

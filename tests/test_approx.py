@@ -66,3 +66,25 @@ def test_audit_sample_sizes_validity_and_repeatability(spark, sf001):
     assert Counter(map(tuple, again)) == Counter(map(tuple, sample))
     other_seed = approx.price_audit_sample(m.valid_facts, seed=99).collect()
     assert Counter(map(tuple, other_seed)) != Counter(map(tuple, sample))
+
+
+def test_audit_sample_counts_copies_once_each(spark):
+    # Made-up group: 6 distinct valid facts plus one fact repeated 4 times.
+    import datetime as dt
+    from decimal import Decimal
+
+    base = dict(vendor="metro", product_daily_id="1", price_format="plain_price", old_price=None, is_on_sale=False)
+    rows = [dict(base, product_key=f"p{i}", observed_at=dt.datetime(2024, 2, 1 + i), current_price=Decimal("1.00"))
+            for i in range(6)]
+    rows += [dict(base, product_key="dup", observed_at=dt.datetime(2024, 2, 20), current_price=Decimal("2.00"))] * 4
+    schema = ("vendor string, product_daily_id string, price_format string, old_price decimal(10,2), "
+              "is_on_sale boolean, product_key string, observed_at timestamp_ntz, current_price decimal(10,2)")
+    df = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    all_rows = approx.price_audit_sample(df, k=10).collect()
+    assert Counter(r.product_key for r in all_rows)["dup"] == 4 and len(all_rows) == 10
+    seen = Counter()
+    for seed in range(12):
+        sample = approx.price_audit_sample(df, k=5, seed=seed).collect()
+        assert len(sample) == 5
+        seen.update(r.product_key for r in sample)
+    assert seen["dup"] <= 4 * 12 and sum(seen.values()) == 60

@@ -36,4 +36,4 @@ def test_product_scan_prunes_columns_and_pushes_filters(spark, sf0001):
 def test_staging_shuffles_once(spark, sf0001):
     plan = _plan(models.stg_prices(spark, sf0001))
     assert plan.count("Exchange") == 1
-    assert "WindowGroupLimit" not in plan
+    assert "WindowGroupLimit" in plan

@@ -65,3 +65,20 @@ def test_daily_trends_sum_to_monthly(spark, sf001):
         F.sum("observations").alias("observations"))
     monthly = m.mart_price_trends.select("vendor", "price_month", "observations")
     assert _bag(daily) == _bag(monthly)
+
+
+def test_single_lookup_join_equals_fact_dimension_join(spark, sf001):
+    from pricetide.operators import facts
+
+    m = StarModels.from_folder(spark, sf001)
+    via_dimension = facts.facts_with_dimension(m.fct_prices, m.dim_products).select(
+        "product_key", "observed_at", "current_price", "is_valid_price", "vendor", "upc_normalized")
+    direct = m.enriched_facts.where("product_key <> '-1'").select(
+        "product_key", "observed_at", "current_price", "is_valid_price", "vendor", "upc_normalized")
+    assert _bag(via_dimension) == _bag(direct)
+
+
+def test_views_serve_sql(spark, sf001):
+    m = StarModels.from_folder(spark, sf001)
+    m.publish_views()
+    assert spark.sql("SELECT count(*) FROM stg_prices").first()[0] == m.stg_prices.count()
