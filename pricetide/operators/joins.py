@@ -22,6 +22,9 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 # How many hot keys are split off at most; the rest take the shuffle path,
 # which is exact too.
 MAX_HOT_KEYS = 1000
+# Largest share of the lookup side per shuffle partition for which a hash
+# table is built in memory; beyond it the join sorts both sides (and spills).
+MAX_HASH_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def measured_bytes(df: DataFrame) -> tuple[int, int]:
@@ -70,17 +73,20 @@ def lookup_join(
     'inner'), choosing the strategy from the measured size of ``lookup``."""
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    if fits_broadcast(lookup, max_broadcast_bytes):
+    lookup_bytes = measured_bytes(lookup)[1]
+    if lookup_bytes <= max_broadcast_bytes:
         return big.join(F.broadcast(lookup), key, how)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if lookup_bytes / max(partitions, 1) <= MAX_HASH_PARTITION_BYTES else "merge"
     hot = hot_keys(big, key, hot_key_rows)
     if not hot:
-        return big.join(lookup.hint("shuffle_hash"), key, how)
+        return big.join(lookup.hint(strategy), key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     hot_lookup = lookup.where(is_hot)
     if not fits_broadcast(hot_lookup, max_broadcast_bytes):
         # Lookup rows of the hot keys are themselves too many to broadcast:
         # leave the split to adaptive skew-join handling.
-        return big.join(lookup.hint("shuffle_hash"), key, how)
+        return big.join(lookup.hint(strategy), key, how)
     hot_part = big.where(is_hot).join(F.broadcast(hot_lookup), key, how)
-    cold_part = big.where(~is_hot).join(lookup.where(~is_hot).hint("shuffle_hash"), key, how)
+    cold_part = big.where(~is_hot).join(lookup.where(~is_hot).hint(strategy), key, how)
     return hot_part.unionByName(cold_part)
