@@ -104,3 +104,26 @@ def test_missing_columns_stop_the_run(spark):
         raw_prices(df)
     report = {r.column_name: r.present for r in loads.validate_raw_schema(spark, {"PRICE": df}).collect()}
     assert report["PRODUCT_ID"] and report["NOWTIME"] and not report["OTHER"]
+
+
+def test_extraction_splits_at_record_boundaries(spark, tmp_path):
+    # Made-up CSV whose quoted values hold line breaks, commas and doubled
+    # quotes, cut into many small parts.
+    lines = ['﻿"product_id","nowtime","current_price","old_price","price_per_unit","other"']
+    for i in range(400):
+        note = f'"line one\nline ""{i}"", two"' if i % 3 == 0 else (f'"plain {i}"' if i % 3 == 1 else "")
+        lines.append(f'"{i}","2024-02-01 10:00:00","{i}.99",,,{note}')
+    text = "\r\n".join(lines) + "\r\n"
+    archive = tmp_path / "big.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        zf.writestr("x-raw.csv", text)
+    requests = spark.createDataFrame([(str(archive), "x-raw.csv", "prices")], "archive string, member string, name string")
+    result = archives.extract_members(requests, str(tmp_path / "out"), chunk_bytes=512, part_bytes=2048).collect()[0]
+    assert result.parts > 5
+    (tmp_path / "whole").mkdir()
+    (tmp_path / "whole" / "all.csv").write_text(text)
+    parts = csv.raw_csv_scan(spark, str(tmp_path / "out" / "prices"))
+    whole = csv.raw_csv_scan(spark, str(tmp_path / "whole" / "all.csv"))
+    assert parts.columns == whole.columns
+    assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert parts.count() == 400
