@@ -45,10 +45,11 @@ def fct_prices(stg_prices: DataFrame, int_prod: DataFrame, max_broadcast_bytes:
     )
 
 
-def enriched_facts(stg_prices: DataFrame, int_prod: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def enriched_facts(stg_prices: DataFrame, int_prod: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   keep: list[str] = ()) -> DataFrame:
     """Fact rows with the product's vendor and normalised barcode, and the
     daily id they came from. Orphans carry vendor 'unknown', like the
-    dimension's unknown member."""
+    dimension's unknown member. Columns named in ``keep`` pass through."""
     keyed = _keyed_prices(stg_prices, int_prod, ["vendor", "upc_normalized"], max_broadcast_bytes)
     return keyed.select(
         "product_key", "product_daily_id",
@@ -57,6 +58,7 @@ def enriched_facts(stg_prices: DataFrame, int_prod: DataFrame, max_broadcast_byt
         valid_price_flag(F.col("price_format"), F.col("current_price")).alias("is_valid_price"),
         F.coalesce(F.col("vendor"), F.lit("unknown")).alias("vendor"),
         "upc_normalized",
+        *keep,
     )
 
 
