@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.operators.joins import lookup_join
-from pricetide.session import checkpoint_root
+from pricetide.session import cut_lineage
 
 
 def link_edges(int_prod: DataFrame) -> DataFrame:
@@ -31,22 +31,15 @@ def link_edges(int_prod: DataFrame) -> DataFrame:
     return int_prod.select(F.col("product_daily_id").alias("id"), F.explode(links).alias("link")).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
-
-
 def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, label): the smallest id reachable from each id."""
-    labels = _cut(edges.select("id").distinct().withColumn("label", F.col("id")))
+    labels = cut_lineage(edges.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         link_label = lookup_join(edges, labels, "id", "inner").groupBy("link").agg(F.min("label").alias("label"))
         proposed = lookup_join(edges, link_label, "link", "inner").groupBy("id").agg(F.min("label").alias("new_label"))
         joined = labels.join(proposed, "id", "left").select(
             "id", "label", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("new_label"))
-        joined = _cut(joined)
+        joined = cut_lineage(joined)
         if joined.where(F.col("new_label") < F.col("label")).limit(1).count() == 0:
             return joined.select("id", "label")
         labels = joined.select("id", F.col("new_label").alias("label"))

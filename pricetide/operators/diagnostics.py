@@ -17,6 +17,7 @@ from pricetide.functions.identity import UNKNOWN_KEY
 from pricetide.functions.numeric import share_pct
 from pricetide.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from pricetide.operators.staging import dedup_rank, product_keep_condition, typed_prices
+from pricetide.session import cut_lineage
 from pricetide.sources.tables import raw_prices, raw_products
 
 
@@ -63,7 +64,7 @@ def orphan_price_ids(stg_prices: DataFrame, int_prod: DataFrame,
 def top_observed_products(stg_prices: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` daily ids with the most staged rows (ties by id), with
     their share of all staged rows, NULL ids included in the total."""
-    per_id = stg_prices.groupBy("product_daily_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_id = cut_lineage(stg_prices.groupBy("product_daily_id").agg(F.count(F.lit(1)).alias("rows")))
     top = per_id.where(F.col("product_daily_id").isNotNull()).orderBy(
         F.col("rows").desc(), F.col("product_daily_id")).limit(k)
     total = per_id.agg(F.sum("rows").alias("rows")).select(F.lit(None).cast("string").alias("product_daily_id"),

@@ -5,7 +5,8 @@ heavily scraped product to one task. Here each product's points are ordered
 within (product, day) partitions, and a small per-(product, day) summary
 carries what crosses a day boundary (the last point of the previous day with
 points, or a running count), so the work spreads over days while staying
-exact.
+exact. The points are checkpointed once, since both the ordering and the
+summary read them.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.session import cut_lineage
+
 
 def with_previous_point(points: DataFrame, key: str, ts: str, values: list[str]) -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<value>`` for each point: the point of
     the same key just before it in time (NULL for the first). ``points``
     must hold one row per (key, ts)."""
-    p = points.withColumn("_day", F.col(ts).cast("date"))
+    p = cut_lineage(points.withColumn("_day", F.col(ts).cast("date")))
     local = Window.partitionBy(key, "_day").orderBy(ts)
     p = p.withColumn("_lag", F.lag(F.struct(F.col(ts).alias("t"), *[F.col(v) for v in values])).over(local))
     last = p.groupBy(key, "_day").agg(
@@ -38,8 +41,8 @@ def runs_of_true(points: DataFrame, key: str, ts: str, flag: str) -> DataFrame:
     """Maximal runs of consecutive points with ``flag`` true, per key: one
     row per run with its first and last time and its number of points.
     ``points`` must hold one row per (key, ts)."""
-    p = points.withColumn("_day", F.col(ts).cast("date")).withColumn(
-        "_off", F.when(F.col(flag), F.lit(0)).otherwise(F.lit(1)))
+    p = cut_lineage(points.withColumn("_day", F.col(ts).cast("date")).withColumn(
+        "_off", F.when(F.col(flag), F.lit(0)).otherwise(F.lit(1))))
     local = Window.partitionBy(key, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("_off_local", F.sum("_off").over(local))
     per_day = p.groupBy(key, "_day").agg(F.sum("_off").alias("_off_day"))
