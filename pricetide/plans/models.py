@@ -8,6 +8,7 @@ folder, so several jobs can share one plan. Every function below takes
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,10 @@ class StarModels:
         folder in the shared checkpoint location) and read them back, so
         several jobs over them reuse the result instead of recomputing the
         deduplication and the join, and lineage is cut."""
+        run = uuid.uuid4().hex[:12]
         for name in names:
-            path = f"{work_dir.rstrip('/')}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
+            path = f"{work_dir.rstrip('/')}/{name}-{run}"
+            getattr(self, name).write.mode("errorifexists").parquet(path)
             self.__dict__[name] = self.spark.read.parquet(path)
         return self
 

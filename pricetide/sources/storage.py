@@ -12,6 +12,7 @@ midway is simply absent and redone by the next run.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +100,18 @@ def write_segment(df: DataFrame, root: str, base: bool) -> str:
     return path
 
 
+def committed_output(spark: SparkSession, base: str, write) -> str:
+    """The committed output below ``base``, written at most once: a
+    committed earlier attempt is reused; otherwise ``write(path)`` writes a
+    new attempt folder. Earlier unfinished attempts are left untouched."""
+    for name in sorted(list_children(spark, base)):
+        if name.startswith("attempt=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
+    path = f"{base}/attempt={uuid.uuid4().hex[:12]}"
+    write(path)
+    return path
+
+
 def committed_rows(spark: SparkSession, path: str) -> int:
     """Row count of a written Parquet folder (read from file footers)."""
     return spark.read.parquet(path).count()

@@ -111,3 +111,36 @@ def test_price_stream_matches_batch_and_survives_restart(spark, sf0001, tmp_path
     assert _bag(stream.read_trends(spark, tables)) == _bag(batch.mart_price_trends)
     from pricetide.operators import diagnostics
     assert _bag(stream.read_match_rate(spark, tables)) == _bag(diagnostics.fact_match_rate(batch.fct_prices))
+
+
+def test_replayed_stream_batch_counts_once(spark, sf0001, tmp_path):
+    from pricetide.operators import diagnostics
+
+    obs = read_table(spark, sf0001, "price_observations")
+    products = read_table(spark, sf0001, "product_listings")
+    tables = stream.StreamTables(str(tmp_path / "state"))
+    identity.int_products(staging.stg_products(products)).write.parquet(tables.products)
+    process = stream._process_batch(tables, tables.products)
+    process(obs, 0)
+    process(obs, 0)  # the same batch again, as after a restart
+    batch = StarModels(spark, products, obs)
+    assert _bag(stream.read_trends(spark, tables)) == _bag(batch.mart_price_trends)
+    assert _bag(stream.read_match_rate(spark, tables)) == _bag(diagnostics.fact_match_rate(batch.fct_prices))
+
+
+def test_daily_refresh_publishes_nothing_when_a_check_fails(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up delivery whose vendor name holds '|', which corrupts the key tier.
+    archive = _archive(tmp_path / "a.zip",
+                       [("1", "Metro|Express", "Milk", None, "1 L", "M1", None, None)],
+                       [("1", "2024-02-03 10:00:00", "1.99", None, None, None)])
+    listing = spark.createDataFrame([(archive, '"v1"', ["d-product.csv", "d-raw.csv"])],
+                                    "path string, stamp string, members array<string>").withColumn(
+        "modified_at", F.current_timestamp())
+    dirs = {k: str(tmp_path / k) for k in ["manifest", "raw", "marts", "work"]}
+    report = {r.check: r.status for r in pipeline.daily_refresh(spark, listing, dirs["manifest"], dirs["raw"],
+                                                                  dirs["marts"], dirs["work"]).collect()}
+    assert report["accepted_values:dim_products.key_tier"] == "error"
+    assert pipeline.current_run(spark, dirs["marts"]) is None
+    assert pipeline.read_manifest(spark, dirs["manifest"]).count() == 1
