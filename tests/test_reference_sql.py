@@ -30,8 +30,10 @@ def test_job_matches_reference_sql(spark, sf001, module, name):
     assert compare.diff(df, job_sql(name), sf001) == ""
 
 
-@pytest.mark.parametrize("name", ["stg_prices", "fct_prices", "mart_price_trends", "quality_report",
-                                  "product_identity_clusters"])
+@pytest.mark.parametrize("name", ["stg_products", "stg_prices", "dim_products", "fct_prices", "mart_price_trends",
+                                  "quality_report", "product_identity_clusters", "orphan_price_ids",
+                                  "price_text_profile", "staging_rejects", "top_observed_products", "price_changes",
+                                  "sale_episodes", "late_rows_skipped", "drift_match_rate"])
 def test_odd_tables(spark, data_root, name):
     odd = str(data_root / "odd")
     module = next(m for m, names in JOBS.items() if name in names)
