@@ -1,15 +1,15 @@
-"""Connected clusters of daily product ids.
-
-Ids are linked through shared link keys: (vendor, normalised barcode),
-(vendor, sku) and the stable product id. Components are found by min-label
-propagation over the id-to-link graph: each round, every link takes the
-smallest label of its ids and every id the smallest label of its links,
-until no label changes; labels start as the ids themselves, so a
-component's final label is its smallest id. Each round is two partial
-aggregations and a join, and lineage is cut every round through the shared
-checkpoint folder so a long chain of rounds stays cheap to recover. Both
-joins are size-checked lookup joins, so a link shared by a huge number of
-ids is split off rather than sent to one task.
+"""Connected clusters, and those of daily product ids.
+
+``connected_components`` turns any graph into stars around each component's
+smallest node. A round first links every node's larger neighbours to the
+smallest node it knows, then its smaller neighbours. Paths shrink by a constant
+factor each round, so even long chains take few rounds. Both steps are a
+partial aggregation and a join that Spark can split where one node has a very
+large number of neighbours, and lineage is cut every round through the shared
+checkpoint folder.
+
+Daily ids are linked through shared link keys: (vendor, normalised barcode),
+(vendor, sku) and the stable product id.
 """
 
 from __future__ import annotations
@@ -31,19 +31,43 @@ def link_edges(int_prod: DataFrame) -> DataFrame:
     return int_prod.select(F.col("product_daily_id").alias("id"), F.explode(links).alias("link")).distinct()
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, label): the smallest id reachable from each id."""
-    labels = cut_lineage(edges.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        link_label = lookup_join(edges, labels, "id", "inner").groupBy("link").agg(F.min("label").alias("label"))
-        proposed = lookup_join(edges, link_label, "link", "inner").groupBy("id").agg(F.min("label").alias("new_label"))
-        joined = labels.join(proposed, "id", "left").select(
-            "id", "label", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("new_label"))
-        joined = cut_lineage(joined)
-        if joined.where(F.col("new_label") < F.col("label")).limit(1).count() == 0:
-            return joined.select("id", "label")
-        labels = joined.select("id", F.col("new_label").alias("label"))
-    raise RuntimeError(f"cluster labels did not converge in {max_rounds} rounds")
+def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """Relink the larger (or else the smaller) neighbours of every node to the
+    smallest node among itself and its neighbours on that side."""
+    if larger:
+        edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    linked = edges.join(least, "a")
+    if larger:
+        return linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    others = linked.where(F.col("b") > F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return others.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a and b, of one
+    orderable type) that has an edge to another node; a component is named by
+    its smallest node."""
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    before = None
+    while True:
+        edges = cut_lineage(_to_smallest(_to_smallest(edges, larger=True), larger=False))
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, label): the smallest id reachable from each id through shared links."""
+    hubs = edges.groupBy("link").agg(F.min("id").alias("hub"))
+    linked = connected_components(lookup_join(edges, hubs, "link", "inner").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    labels = edges.select("id").distinct().join(linked.withColumnRenamed("node", "id"), "id", "left")
+    return labels.select("id", F.coalesce("component", "id").alias("label"))
 
 
 def product_identity_clusters(int_prod: DataFrame) -> DataFrame:
