@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import diagnostics
 from pricetide.plans.models import StarModels
-from pricetide.sources import archives, loads
+from pricetide.session import new_work_dir
+from pricetide.sources import archives, loads, storage
 from pricetide.sources.tables import read_table
 
 
@@ -18,19 +19,22 @@ def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.high_watermark(read_table(spark, data_dir, "price_observations"))
 
 
-def incremental_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the next price delivery that an incremental load appends to
-    the current raw price table."""
-    existing = read_table(spark, data_dir, "price_observations")
-    new = read_table(spark, data_dir, "price_increment")
-    return loads.rows_after(new, loads.watermark_value(existing))
+def incremental_price_load(spark: SparkSession, data_dir: str, raw_root: str | None = None) -> DataFrame:
+    """Append the next price delivery to the raw price table below
+    ``raw_root`` and return the appended rows. A missing table is first
+    loaded from the current delivery; without ``raw_root`` a new one is made
+    below the shared checkpoint folder."""
+    root = f"{raw_root or new_work_dir(spark, 'raw')}/PRICE"
+    if storage.read_table_segments(spark, root) is None:
+        loads.full_refresh_load(read_table(spark, data_dir, "price_observations"), root, "PRICE")
+    return loads.incremental_load(spark, read_table(spark, data_dir, "price_increment"), root)[1]
 
 
 def late_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the next price delivery an incremental load leaves out."""
     existing = read_table(spark, data_dir, "price_observations")
     new = read_table(spark, data_dir, "price_increment")
-    return loads.late_rows_summary(new, loads.watermark_value(existing))
+    return loads.late_rows_summary(new, existing)
 
 
 def changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def drift_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly match rate when prices accumulate incrementally while the
     product file is replaced by the next day's."""
     existing = read_table(spark, data_dir, "price_observations")
-    appended = loads.rows_after(read_table(spark, data_dir, "price_increment"), loads.watermark_value(existing))
+    appended = loads.rows_after(read_table(spark, data_dir, "price_increment"), existing)
     prices = existing.unionByName(appended)
     m = StarModels(spark, read_table(spark, data_dir, "product_refresh"), prices)
     return diagnostics.fact_match_rate(m.fct_prices)

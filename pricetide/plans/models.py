@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import calendar, facts, identity, marts, staging
 from pricetide.operators.joins import DEFAULT_BROADCAST_BYTES
+from pricetide.session import new_work_dir
+from pricetide.sources import storage
 from pricetide.sources.tables import read_table
 
 
@@ -128,14 +130,24 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.dim_date(spark)
 
 
-def fct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price fact of the current delivery."""
-    return StarModels.from_folder(spark, data_dir).fct_prices
+def replace_table(model: DataFrame, table_root: str | None, name: str) -> DataFrame:
+    """Write ``model`` as the table at ``table_root``, replacing the previous
+    one at once when the write is complete, and read it back. Without a
+    folder, the table is made below the shared checkpoint folder."""
+    root = table_root or new_work_dir(model.sparkSession, name)
+    return model.sparkSession.read.parquet(storage.write_segment(model, root, base=True))
 
 
-def mart_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly price and sale trends per vendor."""
-    return StarModels.from_folder(spark, data_dir).mart_price_trends
+def fct_prices(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Price fact of the current delivery, written as a table."""
+    return replace_table(StarModels.from_folder(spark, data_dir).fct_prices, table_root, "fct_prices")
+
+
+def mart_price_trends(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Monthly price and sale trends per vendor, written as a table and
+    returned by vendor and month."""
+    trends = StarModels.from_folder(spark, data_dir).mart_price_trends
+    return replace_table(trends, table_root, "mart_price_trends").orderBy("vendor", "price_month")
 
 
 def daily_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
