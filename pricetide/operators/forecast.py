@@ -1,25 +1,23 @@
 """Forecasts of each vendor's monthly median price.
 
-A least-squares line is fitted to each vendor's most recent monthly medians
-(Spark's regression aggregates, one pass per vendor) and extended over the
-coming months. Months are numbered by calendar distance, so gaps in the
+A least-squares line is fitted to all of each vendor's monthly medians
+(Spark's regression aggregates, one pass) and extended over the coming months. Months are numbered by calendar distance, so gaps in the
 history keep their true spacing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def forecast_vendor_prices(mart: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def forecast_vendor_prices(mart: DataFrame, horizon: int = 3) -> DataFrame:
     """Per vendor and each of the next ``horizon`` months after its last
-    month: the forecast median price from a line fitted to its last
-    ``history`` months, with the fit's slope and the months used."""
+    month: the forecast median price from a line fitted to its whole
+    history, with the fit's slope and the months used."""
     months = mart.select("vendor", "price_month", F.col("median_price").cast("double").alias("y"))
-    recent = Window.partitionBy("vendor").orderBy(F.col("price_month").desc())
     base = F.to_date(F.lit("2000-01-01"))
-    rows = months.withColumn("_n", F.row_number().over(recent)).where(F.col("_n") <= history).withColumn(
+    rows = months.withColumn(
         "x", F.months_between(F.col("price_month").cast("date"), base).cast("double"))
     fit = rows.groupBy("vendor").agg(
         F.count(F.lit(1)).alias("history_months"),

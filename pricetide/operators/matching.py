@@ -4,8 +4,10 @@ Products without a barcode are described by a match key: the words of
 their name, lower-cased, without the brand's words and in sorted order
 (scraped names reorder words and sometimes carry the brand), plus their
 pack size read into a common basis ('12 x 355 mL' and '4260 ml' agree).
-Products of different vendors sharing a key are taken as the same product.
-Grouping by the key is one aggregation; every product gets its group's
+Products of different vendors sharing a key are taken as the same product
+unless both brands are known and differ. A product without a brand joins
+the key's brand when the key has just one, and otherwise matches only others
+without a brand. Grouping is by aggregation; every product gets its group's
 vendor and product counts, and no pairs are formed.
 """
 
@@ -46,10 +48,15 @@ def match_products_without_upc(stg_products: DataFrame, int_prod: DataFrame) ->
         .join(described, ["product_daily_id", "vendor"], "left")
         .withColumn("match_key", match_key(F.col("product_name"), F.col("brand"), F.col("units")))
         .where(F.col("match_key").isNotNull())
-        .groupBy("product_key", "match_key")
+        .withColumn("brand", F.nullif(F.array_join(name_words(F.col("brand"), F.lit(None)), " "), F.lit("")))
+        .groupBy("product_key", "match_key", "brand")
         .agg(F.min("vendor").alias("vendor"), F.min("product_name").alias("product_name"), F.min("units").alias("units"))
     )
-    groups = products.groupBy("match_key").agg(
+    # The only brand of a key, if it has exactly one.
+    brands = products.groupBy("match_key").agg(F.min("brand").alias("first"), F.max("brand").alias("last")).select(
+        "match_key", F.when(F.col("first") == F.col("last"), F.col("first")).alias("only_brand"))
+    products = products.join(brands, "match_key").withColumn("brand", F.coalesce("brand", "only_brand", F.lit("")))
+    groups = products.groupBy("match_key", "brand").agg(
         F.count_distinct("vendor").alias("vendors"), F.count_distinct("product_key").alias("products"))
-    return products.join(groups.where(F.col("vendors") > 1), "match_key").select(
+    return products.join(groups.where(F.col("vendors") > 1), ["match_key", "brand"]).select(
         "match_key", "product_key", "vendor", "product_name", "units", "vendors", "products")
