@@ -126,9 +126,9 @@ def rejected_rows(raw_products_df: DataFrame, raw_prices_df: DataFrame) -> DataF
     return product_rejects(raw_products_df).unionByName(price_rejects(raw_prices_df))
 
 
-def staging_rejects(raw_products_df: DataFrame, raw_prices_df: DataFrame) -> DataFrame:
-    """Rejected row counts per source and reason."""
-    return rejected_rows(raw_products_df, raw_prices_df).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+def staging_rejects(quarantine: DataFrame) -> DataFrame:
+    """Quarantined row counts per source and reason."""
+    return quarantine.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def product_name_variants(int_prod: DataFrame) -> DataFrame:

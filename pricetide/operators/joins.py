@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.session import cut_lineage, stored
+
 # Largest lookup side, in bytes of column data, that is broadcast.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# A key is split off as hot when it holds more rows of the big side than this.
-DEFAULT_HOT_KEY_ROWS = 2_000_000
-# How many hot keys are split off at most; the rest take the shuffle path,
-# which is exact too.
-MAX_HOT_KEYS = 1000
 # Largest share of the lookup side per shuffle partition for which a hash
 # table is built in memory; beyond it the join sorts both sides (and spills).
 MAX_HASH_PARTITION_BYTES = 256 * 1024 * 1024
@@ -46,19 +43,13 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> b
     return measured_bytes(df)[1] <= max_bytes
 
 
-def hot_keys(big: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> list:
-    """Non-NULL keys holding more than ``min_rows`` rows of ``big``. Counting
-    is partial per task before the shuffle, and at most ``limit`` keys (the
-    heaviest) return to the driver."""
-    rows = (
-        big.where(F.col(key).isNotNull())
-        .groupBy(key).count()
-        .where(F.col("count") > min_rows)
-        .orderBy(F.col("count").desc(), F.col(key))
-        .limit(limit)
-        .collect()
-    )
-    return [r[key] for r in rows]
+def hot_keys(big: DataFrame, key: str, partitions: int) -> list:
+    """Non-NULL keys holding more rows of ``big`` than an even share of one
+    shuffle partition. There are fewer of them than partitions, whatever the
+    data; counting is partial per task before the shuffle."""
+    counts = cut_lineage(big.groupBy(key).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r[key] for r in counts.where(F.col(key).isNotNull() & (F.col("count") * partitions > total)).collect()]
 
 
 def lookup_join(
@@ -67,7 +58,6 @@ def lookup_join(
     key: str,
     how: str = "left",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Equi-join ``big`` to ``lookup`` on ``key`` (``how`` is 'left' or
     'inner'), choosing the strategy from the measured size of ``lookup``."""
@@ -78,7 +68,8 @@ def lookup_join(
         return big.join(F.broadcast(lookup), key, how)
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if lookup_bytes / max(partitions, 1) <= MAX_HASH_PARTITION_BYTES else "merge"
-    hot = hot_keys(big, key, hot_key_rows)
+    big = stored(big, "lookup-join")  # counted and joined from one scan
+    hot = hot_keys(big, key, partitions)
     if not hot:
         return big.join(lookup.hint(strategy), key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -7,9 +7,12 @@ tables under ``data_dir`` and returns its result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricetide.operators import approx, diagnostics, products, quality, vendors
-from pricetide.plans.models import StarModels
+from pricetide.functions import normalize_upc
+from pricetide.operators import alerts, approx, diagnostics, pack_sizes, products, quality, unit_comparison, vendors
+from pricetide.operators.joins import lookup_join
+from pricetide.plans.models import StarModels, replace_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> StarModels:
@@ -96,10 +99,13 @@ def price_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.price_text_profile(_models(spark, data_dir).raw_prices)
 
 
-def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows staging drops, per source and reason."""
+def staging_rejects(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write every raw row that staging drops, unchanged, to a quarantine table
+    and count its rows per source and reason. Without a folder, the table is
+    made below the shared checkpoint folder."""
     m = _models(spark, data_dir)
-    return diagnostics.staging_rejects(m.raw_products, m.raw_prices)
+    return diagnostics.staging_rejects(
+        replace_table(diagnostics.rejected_rows(m.raw_products, m.raw_prices), table_root, "quarantine"))
 
 
 def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +259,27 @@ def forecast_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     from pricetide.operators import forecast
 
     return forecast.forecast_vendor_prices(_models(spark, data_dir).mart_price_trends)
+
+
+def unit_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest vendor per matched product, month and measure by price per
+    kilogram, litre or item."""
+    m = _models(spark, data_dir)
+    described = m.stg_products.select(
+        "product_daily_id", "vendor", "product_name", "brand", normalize_upc(F.col("upc")).alias("upc_normalized"))
+    prices = m.stg_prices.where("price_per_unit_raw is not null").select("product_daily_id", "observed_at", "price_per_unit_raw")
+    return unit_comparison.unit_price_comparison(lookup_join(prices, described, "product_daily_id", "inner"))
+
+
+def price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose price moved by more than a fifth from one day to the next."""
+    return alerts.price_change_alerts(_models(spark, data_dir).valid_facts)
+
+
+def pack_size_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose pack shrank from one month to the next."""
+    m = _models(spark, data_dir)
+    packs = m.int_products.where("units is not null").select("product_daily_id", "product_key", "vendor", "units")
+    prices = m.stg_prices.where("price_format = 'plain_price' and current_price > 0").select(
+        "product_daily_id", "observed_at", "current_price")
+    return pack_sizes.pack_size_cuts(lookup_join(prices, packs, "product_daily_id", "inner"))

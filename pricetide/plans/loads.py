@@ -12,6 +12,7 @@ from pricetide.plans.models import StarModels
 from pricetide.session import new_work_dir
 from pricetide.sources import archives, loads, storage
 from pricetide.sources.tables import read_table
+from pricetide.streaming import late_prices
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,10 @@ def drift_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = existing.unionByName(appended)
     m = StarModels(spark, read_table(spark, data_dir, "product_refresh"), prices)
     return diagnostics.fact_match_rate(m.fct_prices)
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Per delivery, the price rows that landed in months already closed and
+    the rewrite they cause. Give ``state_root`` to continue from earlier runs."""
+    return late_prices.stream_late_arrivals(
+        spark, f"{data_dir}/price_deliveries.parquet", state_root or new_work_dir(spark, "late-prices"))

@@ -53,6 +53,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, purpose: str):
+    """``df`` written once as Parquet into a new folder below the checkpoint
+    root and read back. For results that several branches of a plan read, and
+    of which each may need other columns."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared checkpoint folder and return the
     checkpointed DataFrame. Used where one intermediate result feeds several

@@ -1,5 +1,7 @@
-"""Spark's price and time parsing against the reference SQL expressions on
-generated strings: price-like and time-like texts with odd characters."""
+"""Price formats against labels worked out by hand, and time parsing against
+SQL on generated strings: time-like texts with odd characters."""
+
+from decimal import Decimal
 
 import duckdb
 from hypothesis import HealthCheck, given, settings
@@ -7,14 +9,8 @@ from hypothesis import strategies as st
 
 from pricetide.functions import classify_price_format, clean_text, parse_money, parse_scrape_time
 
-PRICE_ALPHABET = "0123456789$,.- /avgeaforlbGAVFOR%\t"
 TIME_ALPHABET = "0123456789-: T."
 
-price_texts = st.lists(st.one_of(
-    st.text(PRICE_ALPHABET, min_size=0, max_size=12),
-    st.from_regex(r"\$?[0-9]{1,5}(,[0-9]{3})?(\.[0-9]{1,3})?( avg| ea|/lb|/100g)?", fullmatch=True),
-), min_size=1, max_size=40)
-
 time_texts = st.lists(st.one_of(
     st.text(TIME_ALPHABET, min_size=0, max_size=26),
     st.from_regex(r" ?20[0-9]{2}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9]:[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)? ?", fullmatch=True),
@@ -28,24 +24,26 @@ def _duck(sql: str, values):
     return {r[0]: r[1:] for r in con.execute(sql).fetchall()}
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=price_texts)
-def test_money_and_format_agree(spark, values):
-    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+# Texts made up for the test, with the label and amount that the rules give.
+LABELLED = [
+    ("3.99", "plain_price", "3.99"), ("$3.99", "plain_price", "3.99"), ("$1,249.99", "plain_price", "1249.99"),
+    ("3,99", "plain_price", "399.00"), ("2.995", "plain_price", "3.00"), ("0.00", "plain_price", "0.00"),
+    ("-1.00", "plain_price", "-1.00"), ("12345678.90", "plain_price", "12345678.90"), ("123456789.00", "other", None),
+    ("2.99/lb", "unit_price", None), ("2.99/LB", "unit_price", None), ("$0.89/100g", "unit_price", None),
+    ("1.00/kg", "unit_price", None), ("2/$5.00 g", "unit_price", None), ("g 1/2", "other", None),
+    ("2/$5.00", "multi_buy", None), ("3 for $10.00", "multi_buy", None), ("FOR 5 avg", "multi_buy", None),
+    ("$7.50 avg", "estimated", None), ("1.99 ea", "estimated", None), ("CLEARANCE", "estimated", None),
+    ("call", "other", None), ("Price varies", "other", None), ("   ", "other", None), (None, "other", None),
+]
+
+
+def test_price_formats_and_amounts(spark):
+    df = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(LABELLED)], "i int, v string")
     c = clean_text(df.v)
-    got = {r.i: (r.fmt, r.amount) for r in df.select(
-        "i", classify_price_format(c, parse_money(c)).alias("fmt"), parse_money(c).alias("amount")).collect()}
-    expected = _duck("""
-        SELECT i,
-            CASE WHEN v ILIKE '%/lb%' OR v ILIKE '%/%g%' THEN 'unit_price'
-                 WHEN v ILIKE '%/$%' OR v ILIKE '%for%' THEN 'multi_buy'
-                 WHEN v ILIKE '%avg%' OR v ILIKE '%ea%' THEN 'estimated'
-                 WHEN TRY_CAST(replace(replace(v, '$', ''), ',', '') AS DECIMAL(10,2)) IS NOT NULL THEN 'plain_price'
-                 ELSE 'other' END,
-            TRY_CAST(replace(replace(v, '$', ''), ',', '') AS DECIMAL(10,2))
-        FROM (SELECT i, nullif(trim(v, ' '), '') AS v FROM t)""", values)
-    for i, v in enumerate(values):
-        assert got[i] == expected[i], repr(v)
+    got = {r.i: (r.label, r.amount) for r in df.select(
+        "i", classify_price_format(c, parse_money(c)).alias("label"), parse_money(c).alias("amount")).collect()}
+    for i, (text, label, amount) in enumerate(LABELLED):
+        assert got[i] == (label, amount and Decimal(amount)), text
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

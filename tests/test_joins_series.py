@@ -6,20 +6,29 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import lookup_join, measured_bytes
+from pricetide.operators.joins import hot_keys, lookup_join, measured_bytes
 from pricetide.operators.series import runs_of_true, with_previous_point
 
 
 def test_hot_key_split_equals_plain_join(spark):
     big = spark.createDataFrame([("7",)] * 50 + [("1",), ("2",), (None,), ("9",)] * 3, "k string")
     small = spark.createDataFrame([("7", "a"), ("1", "b"), ("2", "c"), ("2", "d")], "k string, v string")
-    split = lookup_join(big, small, "k", "left", max_broadcast_bytes=1, hot_key_rows=10)
+    split = lookup_join(big, small, "k", "left", max_broadcast_bytes=150)
     plain = big.join(small, "k", "left")
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
-    inner = lookup_join(big, small, "k", "inner", max_broadcast_bytes=1, hot_key_rows=10)
+    inner = lookup_join(big, small, "k", "inner", max_broadcast_bytes=150)
     assert Counter(map(tuple, inner.collect())) == Counter(map(tuple, big.join(small, "k").collect()))
 
 
+def test_large_lookup_scans_the_big_side_once(spark):
+    rows = [("7",)] * 60 + [(str(i),) for i in range(40)]
+    small = spark.createDataFrame([(str(i), "text") for i in range(40)], "k string, v string")
+    joined = lookup_join(spark.createDataFrame(rows, "k string"), small, "k", "left", max_broadcast_bytes=150)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "lookup-join" in joined.inputFiles()[0] and "Union" in plan
+    assert joined.count() == 100 and hot_keys(spark.createDataFrame(rows, "k string"), "k", 4) == ["7"]
+
+
 def test_measured_bytes_counts_strings(spark):
     df = spark.createDataFrame([("ab", 1), (None, 2)], "s string, n long")
     assert measured_bytes(df) == (2, (2 + 8 + 16) + (0 + 8 + 16))

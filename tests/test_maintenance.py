@@ -144,3 +144,84 @@ def test_daily_refresh_publishes_nothing_when_a_check_fails(spark, tmp_path):
     assert report["accepted_values:dim_products.key_tier"] == "error"
     assert pipeline.current_run(spark, dirs["marts"]) is None
     assert pipeline.read_manifest(spark, dirs["manifest"]).count() == 1
+
+
+def _delivery(spark, tmp_path, entries):
+    """A listing of made-up archives (name, stamp, day, prices); those without
+    prices have no file."""
+    import datetime as dt
+
+    rows = []
+    for name, stamp, day, prices in entries:
+        path = str(tmp_path / name)
+        if prices is not None:
+            _archive(path, [("1", "Metro", "Milk", None, "1 L", "M1", None, None)], prices)
+        rows.append((path, stamp, ["d-product.csv", "d-raw.csv"], dt.datetime(2026, 8, day)))
+    return spark.createDataFrame(rows, "path string, stamp string, members array<string>, modified_at timestamp")
+
+
+def _facts(spark, dirs):
+    return sorted(str(r.current_price) for r in pipeline.read_published(spark, dirs["marts"], "fct_prices").collect())
+
+
+def test_daily_refresh_ignores_superseded_archives(spark, tmp_path):
+    dirs = {k: str(tmp_path / k) for k in ["manifest", "raw", "marts", "work"]}
+    old = [("1", "2024-02-03 10:00:00", "1.00", None, None, None)] * 1
+    new = [("1", f"2024-02-0{d} 10:00:00", f"{d}.00", None, None, None) for d in (3, 4, 5)]
+    listing = _delivery(spark, tmp_path, [("gone.zip", '"v0"', 1, None), ("old.zip", '"v1"', 2, old), ("new.zip", '"v2"', 3, new)])
+
+    def run(listing):
+        return pipeline.daily_refresh(spark, listing, dirs["manifest"], dirs["raw"], dirs["marts"], dirs["work"]).collect()
+
+    first = run(listing)
+    published = pipeline.current_run(spark, dirs["marts"])
+    assert _facts(spark, dirs) == ["3.00", "4.00", "5.00"]
+    assert run(listing) == first and pipeline.current_run(spark, dirs["marts"]) == published
+    # A listing that lost its newest entry must not bring older data back.
+    assert run(listing.where("stamp != '\"v2\"'")) == first and pipeline.current_run(spark, dirs["marts"]) == published
+    # A smaller delivery through the same work folder replaces the larger one wholly.
+    later = _delivery(spark, tmp_path, [("later.zip", '"v3"', 4, old)])
+    run(listing.unionByName(later))
+    assert _facts(spark, dirs) == ["1.00"]
+
+
+def test_daily_refresh_publishes_after_a_stop(spark, tmp_path, monkeypatch):
+    dirs = {k: str(tmp_path / k) for k in ["manifest", "raw", "marts", "work"]}
+    args = [dirs["manifest"], dirs["raw"], dirs["marts"], dirs["work"]]
+    first = _delivery(spark, tmp_path, [("a.zip", '"v1"', 1, [("1", "2024-02-03 10:00:00", "1.00", None, None, None)])])
+    pipeline.daily_refresh(spark, first, *args)
+    second = _delivery(spark, tmp_path, [("b.zip", '"v2"', 2, [("1", "2024-02-03 10:00:00", "2.00", None, None, None)])])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, "publish_marts", stop)
+        try:
+            pipeline.daily_refresh(spark, second, *args)
+        except KeyboardInterrupt:
+            pass
+    assert _facts(spark, dirs) == ["1.00"]
+    pipeline.daily_refresh(spark, second, *args)
+    assert _facts(spark, dirs) == ["2.00"] and pipeline.read_manifest(spark, dirs["manifest"]).count() == 2
+
+
+def test_daily_refresh_with_a_later_calendar(spark, tmp_path):
+    import datetime as dt
+
+    dirs = {k: str(tmp_path / k) for k in ["manifest", "raw", "marts", "work"]}
+    args = [dirs["manifest"], dirs["raw"], dirs["marts"], dirs["work"]]
+    listing = _delivery(spark, tmp_path, [("a.zip", '"v1"', 1, [("1", "2027-01-05 10:00:00", "1.00", None, None, None)])])
+    report = {r.check: r.status for r in pipeline.daily_refresh(spark, listing, *args).collect()}
+    assert "error" in report.values() and pipeline.current_run(spark, dirs["marts"]) is None
+    report = pipeline.daily_refresh(spark, listing, *args, last_day=dt.date(2027, 1, 5)).collect()
+    assert "error" not in {r.status for r in report} and _facts(spark, dirs) == ["1.00"]
+
+
+def test_long_chains_form_one_cluster(spark):
+    from pricetide.operators.clusters import connected_components
+
+    chain = [(f"{i:04d}", f"{i + 1:04d}") for i in range(600)]
+    edges = spark.createDataFrame([*chain, ("x", "y"), ("z", "z")], "a string, b string")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {f"{i:04d}": "0000" for i in range(601)} | {"x": "x", "y": "x"}

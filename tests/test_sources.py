@@ -54,6 +54,10 @@ def test_incremental_load(spark, tmp_path):
     assert [r.nowtime for r in appended.collect()] == ["2024-02-01 11:00:00"]
     result, appended = loads.incremental_load(spark, new, root)
     assert result.rows_written == 0
+    # A table without a readable time takes rows that have one, once.
+    timeless = str(tmp_path / "timeless")
+    loads.incremental_load(spark, new.where("nowtime = 'nope'"), timeless)
+    assert [loads.incremental_load(spark, new, timeless)[0].rows_written for _ in range(2)] == [3, 0]
     fresh, appended = loads.incremental_load(spark, new, str(tmp_path / "missing"))
     assert fresh.rows_written == 4
 
