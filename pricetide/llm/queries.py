@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricetide.llm import decontamination, language, near_duplicates, packing, personal_data, secrets, sharding, similar_vectors, token_counts, toxicity
 from pricetide.llm.spans import count_of, digest, joined, of_kinds
 from pricetide.llm.tokenizer import read_spec
+from pricetide.operators.joins import lookup_join
 from pricetide.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -93,5 +94,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic. One fold in four is held out of training."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.where(fold(4) != 2).join(labels, "doc_id"))
+    model = toxicity.train(lookup_join(docs.where(fold(4) != 2), labels, "doc_id", "inner"))
     return toxicity.rate(docs.select("doc_id", (fold(4) == 2).alias("held_out"), "text"), model)
