@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, ke
     def pieces(ids: np.ndarray) -> list[dict]:
         cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
         return [
-            {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes()), "ids": ids[a:b].tolist() if keep_ids else None}
+            {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes()), "ids": ids[a:b].view("<i4") if keep_ids else None}
             for a, b in zip(cuts, cuts[1:])
         ]
 

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from pricetide.session import new_work_dir
 
 
+ROWS = 256
+
+
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a new folder below the shared checkpoint folder and
     read it back, so later steps neither recompute it nor depend on the
@@ -35,9 +38,8 @@ def map_texts(frame: DataFrame, make: Callable[[], Callable], fields: str, text:
 
     def run(batches):
         compute = make()
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        # Results of few rows at a time are held as Python objects.
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
             new = compute(batch.column(text).to_pylist())
             columns = [batch.column(f.name) for f in kept]
             columns += [pa.array(values, arrow.field(len(kept) + i).type) for i, values in enumerate(new)]
