@@ -78,5 +78,6 @@ def drift_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
     """Per delivery, the price rows that landed in months already closed and
     the rewrite they cause. Give ``state_root`` to continue from earlier runs."""
+    # A pattern, as a stream takes a single file only through one.
     return late_prices.stream_late_arrivals(
-        spark, f"{data_dir}/price_deliveries.parquet", state_root or new_work_dir(spark, "late-prices"))
+        spark, f"{data_dir}/price_deliveries*.parquet", state_root or new_work_dir(spark, "late-prices"))
