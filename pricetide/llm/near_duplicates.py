@@ -82,7 +82,10 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def linked_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning set of the links among ``sets``: pairs of ids that connect
-    exactly what all links at ``percent`` similarity or more connect."""
+    exactly what all links at ``percent`` similarity or more connect. It is the
+    same for every order of the input, so a task that runs again agrees."""
+    order = sorted(range(len(ids)), key=lambda i: (ids[i], xxhash.xxh3_64_intdigest(sets[i])))
+    ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -150,7 +153,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     keys = unique.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
     candidates = connected_components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    linked = connected_components(verified_links(docs, candidates, width, percent))
+    linked = connected_components(saved(verified_links(docs, candidates, width, percent), "verified-links"))
     named = unique.select("digest", F.col("doc_id").alias("node")).join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("found"))
     return rows.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
