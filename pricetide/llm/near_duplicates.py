@@ -7,11 +7,11 @@ signatures agree in one band are candidates, linked to the smallest document
 of that band, so a band with many members gives as many rows, not all pairs.
 
 Groups of candidates are then compared on their full sets, in blocks of
-bounded size, so that large groups spread over tasks. Within a block, a
-document is compared with all others unless it already belongs to the largest
-cluster: every link between clusters has an end outside it, so no link that
-joins two clusters is missed, while near copies of one text cost one
-comparison each.
+bounded size, so that large groups spread over tasks. Within a block and
+between blocks, a document is compared with all others unless it already
+belongs to the largest cluster: every link between clusters has an end outside
+it, so no link that joins two clusters is missed, while near copies of one text
+cost a few comparisons each.
 
 Documents with equal sets are one node throughout.
 """
@@ -23,7 +23,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.shingles import mix, shingle_set
@@ -111,29 +111,58 @@ def linked_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
                 cluster[cluster == other] = cluster[one]
 
 
-def verified_links(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of one candidate group, confirmed on
-    their full sets. ``candidates`` has the columns node and component."""
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+def compared(docs: DataFrame, members: DataFrame, meetings: Column, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between members that meet, confirmed on their full sets.
+    ``meetings`` gives every member the (left, right) numbers of the meetings
+    of its component that it takes part in."""
 
     def make():
         return lambda texts: [[shingle_set(text, width).tobytes() for text in texts]]
 
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-    sets = map_texts(texts, make, "shingles binary")
-    # Every pair of blocks meets once; a group of one block meets itself.
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    met = sets.withColumn("other", F.explode(others)).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "shingles")
-
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("node").to_pylist()
         found = linked_within(ids, [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return met.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
+    met = map_texts(texts, make, "shingles binary").select("component", "node", "shingles", F.explode(meetings).alias("at"))
+    return met.select("component", "at.left", "at.right", "node", "shingles").groupBy(
+        "component", "left", "right").applyInArrow(link, "a long, b long")
+
+
+def meeting(left, right) -> Column:
+    return F.struct(left.alias("left"), right.alias("right"))
+
+
+def verified_links(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what all links within the candidate groups
+    connect. ``candidates`` has the columns node and component.
+
+    First every block of a group is compared with itself and with block 0, so
+    near copies of one text come together in work that grows with their number.
+    Then only documents outside the group's largest cluster meet all others: a
+    link that is still missing has an end among them.
+    """
+    zero, one, last = F.lit(0), F.lit(1), F.col("blocks") - 1
+    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    with_first = F.when((F.col("block") == 0) & (last > 0), F.transform(F.sequence(one, F.greatest(last, one)), lambda b: meeting(zero, b)))
+    near = saved(compared(docs, members, with_first.otherwise(F.array(meeting(zero, F.col("block")))), width, percent), "near-links")
+
+    large = members.where("blocks > 1")
+    clusters = connected_components(near.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+    placed = large.join(clusters.withColumnRenamed("component", "cluster"), "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    counts = placed.groupBy("component", "cluster").agg(F.count("*").alias("n"))
+    rest = counts.groupBy("component").agg(
+        F.max(F.struct("n", "cluster")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("rest_blocks")).where("rest_blocks > 0")
+    apart = placed.join(rest, "component").select(
+        "node", "component", "blocks", "block", "rest_blocks",
+        F.when(F.col("cluster") != F.col("largest.cluster"), F.pmod(F.xxhash64("node"), F.col("rest_blocks")).cast("int")).alias("rest_block"))
+    as_other = F.transform(F.sequence(zero, F.col("rest_blocks") - 1), lambda r: meeting(r, F.col("block")))
+    as_rest = F.transform(F.sequence(zero, last), lambda b: meeting(F.col("rest_block"), b))
+    meetings = F.when(F.col("rest_block").isNull(), as_other).otherwise(F.array_union(as_other, as_rest))
+    return near.unionByName(saved(compared(docs, apart, meetings, width, percent), "far-links"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -153,7 +182,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     keys = unique.select(F.col("doc_id").alias("node"), F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
     candidates = connected_components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    linked = connected_components(saved(verified_links(docs, candidates, width, percent), "verified-links"))
+    linked = connected_components(verified_links(docs, candidates, width, percent))
     named = unique.select("digest", F.col("doc_id").alias("node")).join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("found"))
     return rows.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
