@@ -111,22 +111,38 @@ def linked_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[
                 cluster[cluster == other] = cluster[one]
 
 
+def stars(links: list[tuple[int, int]], preferred: set[int]) -> list[tuple[int, int]]:
+    """The clusters that ``links`` make, each as pairs of its center and one
+    other member. The center is the smallest of its ``preferred`` members, or
+    of all if it has none."""
+    cluster = {}
+    for a, b in links:
+        one, other = cluster.setdefault(a, [a]), cluster.setdefault(b, [b])
+        if one is not other:
+            one += other
+            cluster |= dict.fromkeys(other, one)
+    centers = {id(c): min(c, key=lambda node: (node not in preferred, node)) for c in cluster.values()}
+    return [(centers[id(c)], node) for node, c in cluster.items() if node != centers[id(c)]]
+
+
 def compared(docs: DataFrame, members: DataFrame, meetings: Column, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between members that meet, confirmed on their full sets.
-    ``meetings`` gives every member the (left, right) numbers of the meetings
-    of its component that it takes part in."""
+    """Clusters of members that meet, from links confirmed on their full sets,
+    as pairs of center a and member b. Members of block 0 are centers where
+    possible. ``meetings`` gives every member the (left, right) numbers of the
+    meetings of its component that it takes part in."""
 
     def make():
         return lambda texts: [[shingle_set(text, width).tobytes() for text in texts]]
 
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("node").to_pylist()
-        found = linked_within(ids, [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
+        links = linked_within(ids, [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()], percent)
+        found = stars(links, {node for node, block in zip(ids, table.column("block").to_pylist()) if block == 0})
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node")
-    met = map_texts(texts, make, "shingles binary").select("component", "node", "shingles", F.explode(meetings).alias("at"))
-    return met.select("component", "at.left", "at.right", "node", "shingles").groupBy(
+    met = map_texts(texts, make, "shingles binary").select("component", "node", "block", "shingles", F.explode(meetings).alias("at"))
+    return met.select("component", "at.left", "at.right", "node", "block", "shingles").groupBy(
         "component", "left", "right").applyInArrow(link, "a long, b long")
 
 
@@ -135,13 +151,14 @@ def meeting(left, right) -> Column:
 
 
 def verified_links(docs: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect what all links within the candidate groups
+    """Pairs (a, b) that connect what all links within the candidate groups
     connect. ``candidates`` has the columns node and component.
 
     First every block of a group is compared with itself and with block 0, so
-    near copies of one text come together in work that grows with their number.
-    Then only documents outside the group's largest cluster meet all others: a
-    link that is still missing has an end among them.
+    near copies of one text come together, around one member of block 0, in
+    work that grows with their number. Then only documents outside the group's
+    largest cluster meet all others: a link that is still missing has an end
+    among them.
     """
     zero, one, last = F.lit(0), F.lit(1), F.col("blocks") - 1
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -150,8 +167,8 @@ def verified_links(docs: DataFrame, candidates: DataFrame, width: int, percent:
     near = saved(compared(docs, members, with_first.otherwise(F.array(meeting(zero, F.col("block")))), width, percent), "near-links")
 
     large = members.where("blocks > 1")
-    clusters = connected_components(near.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
-    placed = large.join(clusters.withColumnRenamed("component", "cluster"), "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
+    clusters = near.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("cluster"))
+    placed = large.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
     counts = placed.groupBy("component", "cluster").agg(F.count("*").alias("n"))
     rest = counts.groupBy("component").agg(
         F.max(F.struct("n", "cluster")).alias("largest"),
