@@ -7,14 +7,16 @@ documents. As the model is linear after the mean, prediction needs only one
 score per bucket and language.
 
 Confidence is calibrated on documents kept out of training: one temperature
-makes it a probability, and the rejection threshold is set so that at most a
-given share of documents in a known language would be rejected.
+makes it a probability. It only compares the known languages, so a text in
+another one is told by its familiarity: how usual its subwords are in the
+likeliest language, against texts in that language and in the others.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,24 +53,34 @@ def subwords(text: str) -> np.ndarray:
 class LanguageModel:
     languages: list[str]
     scores: np.ndarray  # bucket x language
+    usual: np.ndarray  # bucket x language: log of the share in its training texts
     temperature: float = 1.0
-    threshold: float = 0.0
+    floor: np.ndarray | None = None  # per language: least mean of usual that a long text needs
+    leeway: np.ndarray | None = None  # per language: what a text of one subword may lack
 
-    def confidence(self, text: str) -> np.ndarray:
-        """Probability of each language."""
-        found = subwords(text)
+    def confidence(self, found: np.ndarray) -> np.ndarray:
+        """Probability of each language for a text's subwords."""
         logits = self.scores[found].mean(axis=0) if len(found) else np.zeros(len(self.languages), np.float32)
         odds = np.exp((logits - logits.max()) / self.temperature)
         return odds / odds.sum()
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; undetermined, with 0,
-        where there is no letter."""
+    def familiar(self, found: np.ndarray, language: int) -> bool:
+        """Whether a text's subwords are usual enough for a language; short
+        texts, which vary more, may be less usual."""
+        if self.floor is None or not len(found):
+            return True
+        return bool(self.usual[found, language].mean() >= self.floor[language] - self.leeway[language] / np.sqrt(len(found)))
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is
+        familiar enough to be in it; undetermined, with 0, where there is no
+        letter."""
         if not text or not _LETTER.search(text) or not self.languages:
-            return UNDETERMINED, 0.0
-        odds = self.confidence(text)
+            return UNDETERMINED, 0.0, False
+        found = subwords(text)
+        odds = self.confidence(found)
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best])
+        return self.languages[best], float(odds[best]), self.familiar(found, best)
 
 
 def fit(samples: list[tuple[str, str]], dimensions: int = 16, epochs: int = 8, rate: float = 4.0,
@@ -95,24 +107,34 @@ def fit(samples: list[tuple[str, str]], dimensions: int = 16, epochs: int = 8, r
             back = weights @ error
             weights -= step * np.outer(mean, error)
             embedding[found] -= step * np.outer(share, back)
-    model = LanguageModel(languages, embedding @ weights)
+    times = np.ones((1 << _BITS, len(languages)))
+    for text, language in (s for i, s in enumerate(samples) if i % 5):
+        np.add.at(times[:, languages.index(language)], subwords(text), 1)
+    model = LanguageModel(languages, embedding @ weights, np.log(times / times.sum(axis=0)).astype(np.float32))
     return calibrate(model, [s for i, s in enumerate(samples) if i % 5 == 0], false_rejections)
 
 
 def calibrate(model: LanguageModel, samples: list[tuple[str, str]], false_rejections: float) -> LanguageModel:
-    known = [(text, model.languages.index(language)) for text, language in samples if _LETTER.search(text)]
+    known = [(subwords(text), model.languages.index(language)) for text, language in samples if _LETTER.search(text)]
     if not known:
         return model
 
     def loss(temperature: float) -> float:
         model.temperature = temperature
-        return -sum(np.log(max(model.confidence(text)[wanted], 1e-12)) for text, wanted in known)
+        return -sum(np.log(max(model.confidence(found)[wanted], 1e-12)) for found, wanted in known)
 
     model.temperature = min((0.1, 0.2, 0.4, 0.7, 1.0, 1.5, 2.5, 4.0), key=loss)
-    sure = np.sort([model.confidence(text).max() for text, _ in known])
-    # Half of the least confidence that may still be refused: short texts of
-    # a known language pass, texts unlike all of them don't.
-    model.threshold = float(sure[int(len(sure) * false_rejections)] / 2)
+    many = range(len(model.languages))
+    model.floor, model.leeway = np.zeros(len(many)), np.zeros(len(many))
+    for language in many:
+        texts = [[model.usual[found, language] for found, wanted in known if wanted == other and len(found)] for other in many]
+        # Texts of the other known languages stand for unknown ones; with none,
+        # subwords drawn at random do. The floor is halfway to the nearest.
+        own = texts.pop(language) or [model.usual[:, language]]
+        foreign = max((np.median([v.mean() for v in other]) for other in texts if other), default=model.usual[:, language].mean())
+        model.floor[language] = (np.median([v.mean() for v in own]) + foreign) / 2
+        # Subwords overlap, so a text holds fewer independent ones than it has.
+        model.leeway[language] = -NormalDist().inv_cdf(false_rejections) * 2 * np.median([v.std() for v in own])
     return model
 
 
@@ -143,8 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
     def make():
         def compute(texts):
             found = [sent.value.predict(text) for text in texts]
-            accepted = [language != UNDETERMINED and score >= sent.value.threshold for language, score in found]
-            return [language for language, _ in found], [score for _, score in found], accepted
+            return [[row[i] for row in found] for i in range(3)]
 
         return compute
 
