@@ -1,5 +1,5 @@
-"""The corpus operators over a folder of tables (documents, labels, benchmark
-and embeddings), each returning one row per document, leak or vector.
+"""The corpus operators over a folder of tables (documents, labels, benchmark,
+embeddings and conversations), each returning whole results.
 
 Tokenizer files are read from the folder that TOKENIZER_DIR names.
 """
@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import decontamination, language, near_duplicates, packing, personal_data, secrets, sharding, similar_vectors, token_counts, toxicity
+from pricetide.llm import (
+    decontamination, filter_audit, language, near_duplicates, neighbour_graph, packing, personal_data, prefix_trie, secrets, sharding,
+    similar_vectors, token_counts, toxicity,
+)
 from pricetide.llm.spans import count_of, digest, joined, of_kinds
 from pricetide.llm.tokenizer import read_spec
 from pricetide.operators.joins import lookup_join
@@ -96,3 +99,33 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.train(lookup_join(docs.where(fold(4) != 2), labels, "doc_id", "inner"))
     return toxicity.rate(docs.select("doc_id", (fold(4) == 2).alias("held_out"), "text"), model)
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, each continuing the first of its twenty
+    from up to three of its turns."""
+    conversations = table(spark, data_dir, "conversations")
+    conv = F.col("conv_id")
+    links = conversations.where(conv.isNotNull()).select(conv.cast("long").alias("conv_id")).distinct().select(
+        "conv_id", (conv - F.pmod(conv, F.lit(20))).alias("base_id"), (F.crc32(conv.cast("string")) % 4).cast("int").alias("head"))
+    return prefix_trie.prefix_trie(conversations, links)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def filter_audit_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and
+    how many good and toxic documents go with it."""
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.text_failures(table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    filters = filter_audit.TEXT_FILTERS
+    letters = F.create_map(*(F.lit(v) for pair in zip(filters, "ABCDE") for v in pair))
+    found = filter_audit.filter_interactions(judged, filters, ["good", "toxic"])
+    return found.withColumn("filter_order", F.array_join(F.transform("filter_order", lambda name: letters[name]), "")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", F.col("removed_good").alias("good_lost"),
+        F.col("removed_toxic").alias("toxic_lost"), "shapley")
