@@ -18,7 +18,7 @@ from pricetide.functions.numeric import share_pct
 from pricetide.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from pricetide.operators.staging import dedup_rank, product_keep_condition, typed_prices
 from pricetide.session import cut_lineage
-from pricetide.sources.tables import raw_prices, raw_products
+from pricetide.sources.tables import PRODUCT_COLUMNS, raw_prices, require_columns
 
 
 def fact_match_rate(facts: DataFrame) -> DataFrame:
@@ -93,26 +93,25 @@ def price_text_profile(raw: DataFrame) -> DataFrame:
 
 def _raw_json(cols: list[str]) -> F.Column:
     """The raw row as JSON, NULL fields included."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"ignoreNullFields": "false"})
 
 
 def product_rejects(raw: DataFrame) -> DataFrame:
     """Raw product rows staging drops, with the first reason that applies."""
-    p = raw_products(raw)
+    p = require_columns(raw.withColumn("raw_row", _raw_json(raw.columns)), [*PRODUCT_COLUMNS, "raw_row"], "PRODUCT")
     reason = (
         F.when(F.col("id").isNull(), F.lit("null_id"))
         .when(F.col("vendor").isNull(), F.lit("null_vendor"))
         .when(F.col("vendor").contains(":"), F.lit("shifted_vendor"))
     )
     return p.where(~product_keep_condition(F.col("id"), F.col("vendor"))).select(
-        F.lit("product").alias("source"), reason.alias("reason"), _raw_json(p.columns).alias("raw_row"))
+        F.lit("product").alias("source"), reason.alias("reason"), "raw_row")
 
 
 def price_rejects(raw: DataFrame) -> DataFrame:
     """Raw price rows staging drops: unparseable times, and rows that lose
     the deduplication of their (id, time)."""
-    p = raw_prices(raw)
-    t = typed_prices(p.withColumn("raw_row", _raw_json(p.columns)), keep=["raw_row"])
+    t = typed_prices(raw.withColumn("raw_row", _raw_json(raw.columns)), keep=["raw_row"])
     bad = t.where(F.col("observed_at").isNull()).select(F.lit("bad_time").alias("reason"), "raw_row")
     dup = (
         t.where(F.col("observed_at").isNotNull()).withColumn("_rank", dedup_rank())

@@ -16,8 +16,10 @@ def exact_size(units) -> F.Column:
     the text names no size."""
     text = F.replace(F.lower(units), F.lit(" "), F.lit(""))
     part = lambda i: F.regexp_extract(text, _PACK, i)
-    count = F.coalesce(F.nullif(part(1), F.lit("")), F.lit("1")).cast("decimal(12,4)")
-    size = count * part(2).try_cast("decimal(12,4)") * F.when(part(3).isin("kg", "l"), 1000).otherwise(1)
+    count = F.coalesce(F.nullif(part(1), F.lit("")), F.lit("1")).try_cast("decimal(14,4)")
+    # Wide enough for an exact product of all three.
+    scale = F.when(part(3).isin("kg", "l"), 1000).otherwise(1).cast("decimal(4,0)")
+    size = count * part(2).try_cast("decimal(16,8)") * scale
     measure = F.when(part(3).isin("kg", "g"), "g").when(part(3).isin("ml", "l"), "ml")
     return F.when(size > 0, F.struct(measure.alias("measure"), size.alias("size")))
 

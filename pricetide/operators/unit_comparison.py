@@ -22,8 +22,9 @@ def price_per_measure(text) -> F.Column:
     for name, (of, size) in _IN_MEASURE.items():
         measure = F.when(unit == name, of).otherwise(measure)
         share = F.when(unit == name, F.lit(size).cast("decimal(9,8)")).otherwise(share)
-    price = F.round(amount / (number * share), 4).cast("decimal(18,4)")
-    return F.when((amount > 0) & (number > 0), F.struct(measure.alias("measure"), price.alias("price")))
+    # A number of zero or a price beyond the type makes the text unreadable.
+    price = F.round(amount / F.nullif(number * share, F.lit(0)), 4).try_cast("decimal(17,4)")
+    return F.when((amount > 0) & price.isNotNull(), F.struct(measure.alias("measure"), price.alias("price")))
 
 
 def sorted_words(*texts) -> F.Column:

@@ -58,8 +58,9 @@ def check_known_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of all eighteen declared checks. The staged prices and the
-    fact are written once to the shared folder and every check reads them."""
+    """Status of all eighteen declared checks. The staged prices, the
+    dimension and the fact are written once to the shared folder and every
+    check reads them."""
     from pricetide.session import new_work_dir
 
     models = _models(spark, data_dir).materialize(new_work_dir(spark, "checks"))

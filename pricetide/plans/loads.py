@@ -58,11 +58,11 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presence of every column staging reads, per raw table."""
-    return loads.validate_raw_schema(spark, {
-        "PRODUCT": read_table(spark, data_dir, "product_listings"),
-        "PRICE": read_table(spark, data_dir, "price_observations"),
-    })
+    """Presence of every column staging reads, per raw table. Stops with an
+    error that names the missing ones, if any."""
+    tables = {"PRODUCT": read_table(spark, data_dir, "product_listings"), "PRICE": read_table(spark, data_dir, "price_observations")}
+    loads.require_raw_schema(tables)
+    return loads.validate_raw_schema(spark, tables)
 
 
 def drift_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:

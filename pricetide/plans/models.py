@@ -44,7 +44,7 @@ class StarModels:
                     prices: str = "price_observations", **kwargs) -> "StarModels":
         return cls(spark, read_table(spark, data_dir, products), read_table(spark, data_dir, prices), **kwargs)
 
-    def materialize(self, work_dir: str, names=("stg_prices", "int_products", "fct_prices")) -> "StarModels":
+    def materialize(self, work_dir: str, names=("stg_prices", "int_products", "dim_products", "fct_prices")) -> "StarModels":
         """Write the named models once as Parquet below ``work_dir`` (a
         folder in the shared checkpoint location) and read them back, so
         several jobs over them reuse the result instead of recomputing the

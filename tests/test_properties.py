@@ -40,7 +40,8 @@ def test_rejects_account_for_every_raw_row(spark, sf001):
     from pricetide.operators import diagnostics
 
     m = StarModels.from_folder(spark, sf001)
-    counts = {(r.source, r.reason): r.rows for r in diagnostics.staging_rejects(m.raw_products, m.raw_prices).collect()}
+    counts = {(r.source, r.reason): r.rows for r in diagnostics.staging_rejects(
+        diagnostics.rejected_rows(m.raw_products, m.raw_prices)).collect()}
     product_rejects = sum(v for (s, _), v in counts.items() if s == "product")
     price_rejects = sum(v for (s, _), v in counts.items() if s == "price")
     assert product_rejects + m.stg_products.count() == m.raw_products.count()
