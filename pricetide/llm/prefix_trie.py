@@ -50,10 +50,10 @@ def _stored_turns(conversations: DataFrame, base: int) -> DataFrame:
     conversation in order, with the fingerprint of the conversation up to each.
     ``turn`` is the SHA-256 digest by which a turn's role and text are known."""
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    turns = conversations.where("conv_id is not null").select(
+    turns = saved(conversations.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.col("turn").alias("place"),
         F.unhex(F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256)).alias("turn"),
-        F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")).cast("long").alias("words"))
+        F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")).cast("long").alias("words")), "turn-digests")
 
     def compose(batches):
         task, last, position, total, so_far = TaskContext.get().partitionId(), None, 0, 0, 0
