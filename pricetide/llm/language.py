@@ -14,7 +14,6 @@ likeliest language, against texts in that language and in the others.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -25,12 +24,15 @@ from pyspark.sql import functions as F
 from pricetide.llm.texts import map_texts
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BITS = 17
 # Bytes as subwords see them: lower case, anything that isn't a letter a space.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def subwords(text: str) -> np.ndarray:
     """The bucket of every subword of a whole text."""
     codes = _FOLD[np.frombuffer(f" {text} ".encode("utf-8", "surrogatepass"), np.uint8)]
@@ -75,7 +77,7 @@ class LanguageModel:
         """The likeliest language, its probability, and whether the text is
         familiar enough to be in it; undetermined, with 0, where there is no
         letter."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNDETERMINED, 0.0, False
         found = subwords(text)
         odds = self.confidence(found)
@@ -115,7 +117,7 @@ def fit(samples: list[tuple[str, str]], dimensions: int = 16, epochs: int = 8, r
 
 
 def calibrate(model: LanguageModel, samples: list[tuple[str, str]], false_rejections: float) -> LanguageModel:
-    known = [(subwords(text), model.languages.index(language)) for text, language in samples if _LETTER.search(text)]
+    known = [(subwords(text), model.languages.index(language)) for text, language in samples if has_letter(text)]
     if not known:
         return model
 

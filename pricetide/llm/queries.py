@@ -44,8 +44,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return sharding.place(table(spark, data_dir, "documents").select("doc_id"), SHARDS)
+    """Every document with its shard."""
+    return sharding.place(table(spark, data_dir, "documents"), SHARDS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
