@@ -2,7 +2,7 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from pricetide.functions.text import trim_spaces, blank_to_null, clean_text
-from pricetide.functions.times import parse_scrape_time, month_start, date_key
+from pricetide.functions.times import parse_scrape_time, micros, month_start, date_key
 from pricetide.functions.money import parse_money, classify_price_format, money_cents
 from pricetide.functions.identity import (
     normalize_upc,
@@ -16,6 +16,7 @@ __all__ = [
     "blank_to_null",
     "clean_text",
     "parse_scrape_time",
+    "micros",
     "month_start",
     "date_key",
     "parse_money",

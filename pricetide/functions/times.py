@@ -21,6 +21,13 @@ def parse_scrape_time(raw: Column) -> Column:
     return F.when(t.rlike(SCRAPE_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds since 1970 of a zoneless time. A difference of zoneless
+    times is exact in any session zone; a cast to a zoned one isn't."""
+    since = (ts - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second")
+    return (since.cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
 def month_start(ts: Column) -> Column:
     """Midnight of the first day of the calendar month, zoneless."""
     return F.trunc(ts.cast("date"), "month").cast("timestamp_ntz")

@@ -25,17 +25,19 @@ DIM_PRODUCTS_COLUMNS = [
 KEY_TIERS = ["upc", "sku", "hash", "unknown"]
 
 
-def int_products(stg: DataFrame) -> DataFrame:
-    """Attach the stable id, the normalised barcode and the surrogate key."""
+def int_products(stg: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Attach the stable id, the normalised barcode and the surrogate key.
+    Columns named in ``keep`` pass through."""
     sid = stable_product_id(F.col("vendor"), F.col("upc"), F.col("sku"), F.col("product_name"), F.col("units"))
     return (
         stg.select(
             "product_daily_id", "vendor", "product_name", "units", "sku", "upc",
             normalize_upc(F.col("upc")).alias("upc_normalized"),
             sid.alias("stable_product_id"),
+            *keep,
         )
         .withColumn("product_key", surrogate_key(F.col("stable_product_id")))
-        .select(*INT_PRODUCTS_COLUMNS)
+        .select(*INT_PRODUCTS_COLUMNS, *keep)
     )
 
 

@@ -20,7 +20,7 @@ from pricetide.functions import (
     trim_spaces,
 )
 from pricetide.functions.money import classify_lowered
-from pricetide.sources.tables import PRICE_COLUMNS, raw_products, require_columns
+from pricetide.sources.tables import PRICE_COLUMNS, PRODUCT_COLUMNS, require_columns
 
 STG_PRODUCTS_COLUMNS = [
     "product_daily_id", "vendor", "product_name", "brand", "units", "sku", "upc", "detail_url",
@@ -42,9 +42,10 @@ def product_keep_condition(id_col, vendor_col):
     return id_col.isNotNull() & vendor_col.isNotNull() & ~vendor_col.contains(":")
 
 
-def stg_products(raw: DataFrame) -> DataFrame:
-    """Clean the scraped product file."""
-    p = raw_products(raw)
+def stg_products(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Clean the scraped product file. Columns named in ``keep`` pass through
+    as text."""
+    p = require_columns(raw, PRODUCT_COLUMNS + list(keep), "PRODUCT")
     return p.where(product_keep_condition(F.col("id"), F.col("vendor"))).select(
         trim_spaces(F.col("id")).alias("product_daily_id"),
         F.coalesce(F.lower(trim_spaces(F.col("vendor"))), F.lit("unknown")).alias("vendor"),
@@ -54,6 +55,7 @@ def stg_products(raw: DataFrame) -> DataFrame:
         clean_text(F.col("sku")).alias("sku"),
         clean_text(F.col("upc")).alias("upc"),
         trim_spaces(F.col("detail_url")).alias("detail_url"),
+        *keep,
     )
 
 
@@ -97,10 +99,11 @@ def typed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     return classified(parsed_prices(raw, keep))
 
 
-def dedup_rank() -> F.Column:
-    """Row number within one (daily id, scrape time); 1 is the survivor."""
+def dedup_rank(*then) -> F.Column:
+    """Row number within one (daily id, scrape time); 1 is the survivor. Rows
+    equal in every column are ordered by ``then``."""
     w = Window.partitionBy("product_daily_id", "observed_at").orderBy(
-        *[F.col(c).asc_nulls_last() for c in _DEDUP_ORDER]
+        *[F.col(c).asc_nulls_last() for c in _DEDUP_ORDER], *then
     )
     return F.row_number().over(w)
 

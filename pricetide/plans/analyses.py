@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import normalize_upc
-from pricetide.operators import alerts, approx, diagnostics, pack_sizes, products, quality, unit_comparison, vendors
+from pricetide.operators import (
+    alerts, approx, claims, diagnostics, followers, identity, misspellings, pack_sizes, products, quality, staging, unit_comparison, vendors,
+)
 from pricetide.operators.joins import lookup_join
 from pricetide.plans.models import StarModels, replace_table
+from pricetide.sources.tables import read_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> StarModels:
@@ -215,6 +218,21 @@ def sale_share_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.sale_share_by_weekday(m.enriched_facts, m.dim_date)
 
 
+def sale_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many discounts start from a price really charged in the 90 days before."""
+    return claims.sale_claim_audit(_models(spark, data_dir).valid_facts)
+
+
+def price_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors follow whose price changes, and how soon."""
+    return followers.price_followers(_models(spark, data_dir).trend_rows)
+
+
+def misspelt_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that a typing slip in a delivered name split into two keys."""
+    return misspellings.misspelt_product_links(identity.int_products(staging.stg_products(read_table(spark, data_dir, "product_deliveries"))))
+
+
 # Approximate aggregates and samples ----------------------------------------------
 
 def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:

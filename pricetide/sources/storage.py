@@ -44,6 +44,17 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all. Fails if
+    it exists, so of two writers of one file only the first succeeds."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text_file(spark, draft, text)
+    source, fs = _jvm_path(spark, draft)
+    target, _ = _jvm_path(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     p, fs = _jvm_path(spark, path)
