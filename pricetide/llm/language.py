@@ -157,9 +157,9 @@ def train(docs: DataFrame, per_language: int = 600, **options) -> LanguageModel:
     return fit([samples[i] for i in order], **options)
 
 
-def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``text`` replaced by lang_pred, score (0 to 1) and
-    accepted; ``keep_text`` keeps it too. A text that is NULL or has no letter is undetermined, with score
+    accepted. A text that is NULL or has no letter is undetermined, with score
     0, and not accepted. Other columns pass through; the three named columns
     are replaced where they exist."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -171,9 +171,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
 
         return compute
 
-    return map_texts(docs.drop("lang_pred", "score", "accepted"), make, "lang_pred string, score double, accepted boolean", keep=keep_text)
+    return map_texts(docs.drop("lang_pred", "score", "accepted"), make, "lang_pred string, score double, accepted boolean")
 
 
 def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose language the model accepts, unchanged."""
-    return identify(docs, model, keep_text=True).where("accepted").select(docs.columns)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    accept = lambda: lambda texts: [[sent.value.predict(text)[2] for text in texts]]
+    return map_texts(docs, accept, "__accepted boolean", keep=True).where("__accepted").select(docs.columns)

@@ -76,8 +76,8 @@ def seeds(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def mentions(text: str | None, known: list[tuple[str, int, int]]) -> list[dict]:
-    """Every identifier with a context: the known ones with their kind, others
-    of six digits or more with none."""
+    """Every identifier with a context, the two words before it however far
+    away: the known ones with their kind, others of six digits or more with none."""
     if not text:
         return []
     covered = sorted((a, b) for _, a, b in known)
@@ -87,9 +87,9 @@ def mentions(text: str | None, known: list[tuple[str, int, int]]) -> list[dict]:
             at += 1
         if at == len(covered) or covered[at][0] >= m.end():
             unknown.append((None, m.start(), m.end()))
-    found = []
-    for kind, start, end in [*known, *unknown]:
-        words = _WORD.findall(text, max(0, start - 64), start)[-2:]
+    found, words, at = [], [], 0
+    for kind, start, end in sorted([*known, *unknown], key=lambda span: span[1]):
+        words, at = [*words, *_WORD.findall(text, at, start)][-2:], start
         if len(words) == 2:
             value = xxhash.xxh3_64_intdigest(text[start:end].encode("utf-8", "surrogatepass")) >> 1
             found.append({"context": " ".join(words).lower(), "value": value, "kind": kind, "start": start, "end": end})
@@ -139,10 +139,10 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, trust: float = 0.8) ->
     found = saved(found.withColumn("row_number", F.monotonically_increasing_id()), "identifiers")
     seen = found.select("row_number", F.inline("mentions"))
     learnt = seen.where("kind is null").join(trusted_contexts(seen, rounds, trust), "context").groupBy("row_number").agg(
-        F.collect_list(F.struct(F.col("learnt").alias("kind"), "start", "end")).alias("more"))
-    every = F.concat("seeds", F.coalesce("more", F.array().cast(SPANS)))
+        F.collect_list(F.struct(F.col("learnt").alias("kind"), "start", "end")).alias("__more"))
+    every = F.concat("seeds", F.coalesce("__more", F.array().cast(SPANS)))
     spans = F.concat(*(F.array_sort(of_kinds(every, [kind])) for kind in KINDS))
-    return found.drop("mentions").join(learnt, "row_number", "left").withColumn("spans", spans).drop("more", "row_number")
+    return found.drop("mentions").join(learnt, "row_number", "left").withColumn("spans", spans).drop("__more", "row_number")
 
 
 def mask(text: str, spans) -> str:

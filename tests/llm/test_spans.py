@@ -50,6 +50,12 @@ def test_contexts_teach_unseen_identifiers(documents):
     assert [r.spans for r in rows if r.doc_id in (51, 52, 53)] == [[], [], []]
 
 
+def test_contexts_are_words_at_any_distance():
+    text = "mail me ann@mail.example.com " + "." * 200 + " 555-0199-22 " + "x" * 100 + " y +49 30 555 1000"
+    found = {m["start"]: m["context"] for m in personal_data.mentions(text, personal_data.seeds(text))}
+    assert list(found.values()) == ["mail me", "example com", "x" * 100 + " y"]
+
+
 def test_masking_covers_overlapping_spans(documents):
     spans = [{"kind": "card", "start": 3, "end": 9}, {"kind": "phone", "start": 2, "end": 6}, {"kind": "ip", "start": 10, "end": 12}]
     assert personal_data.mask("ab0123456 78cd", spans) == "ab[PHONE] [IP]cd"
