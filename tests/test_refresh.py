@@ -1,12 +1,15 @@
 """The star schema kept up to date delivery by delivery, against one built at
 once from all rows. Rows written out here are made up for the tests."""
 
+import datetime as dt
+import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from fixtures import prices_df, products_df
-from pricetide.operators import calendar
+from pricetide.operators import calendar, sketches
 from pricetide.plans import refresh
 from pricetide.plans.models import StarModels
 from pricetide.sources import snapshots
@@ -98,3 +101,83 @@ def test_two_runs_cannot_commit_the_same_snapshot(spark, tmp_path):
     first.commit()
     with pytest.raises(FileExistsError):
         second.commit()
+
+
+def test_keys_follow_a_barcode(spark, tmp_path):
+    """Made-up products: M1 gains a barcode, X1 has two, T1 none."""
+    row = lambda i, sku, upc=None: (i, "Metro", f"name {i}", None, None, sku, upc, None)
+    price = lambda i, day: (i, f"2024-02-{day:02d} 10:00:00", "2.00")
+    root = str(tmp_path / "star")
+    refresh.apply_delivery(spark, root, products_df(spark, [row("1", "M1"), row("2", "X1"), row("3", "T1")]), prices_df(spark, [price("1", 1), price("1", 2), price("2", 1), price("3", 1)]))
+    refresh.apply_delivery(spark, root, products_df(spark, [row("4", "M1", "123"), row("5", "X1", "77"), row("6", "X1", "78")]), prices_df(spark, [price("4", 3), price("5", 3)]))
+    trends = bag(refresh.read_star(snapshots.current(spark, root), "mart_price_trends"))
+    [moved] = refresh.hand_over_keys(spark, root).collect()
+    assert (moved.vendor, moved.sku, moved.moved_facts, moved.kept_facts) == ("metro", "M1", 2, 1)
+
+    def keys(table):
+        return Counter(r.product_key for r in refresh.read_star(snapshots.current(spark, root), table).collect())
+
+    assert keys("fct_prices")[moved.new_key] == 3 and moved.old_key not in keys("fct_prices") | keys("dim_products")
+    assert sum(keys("fct_prices").values()) == 6 and len(keys("dim_products")) == 6
+    assert bag(refresh.read_star(snapshots.current(spark, root), "mart_price_trends")) == trends
+    # A later file lists the product without its barcode again.
+    refresh.apply_delivery(spark, root, products_df(spark, [row("7", "M1")]), prices_df(spark, [price("7", 4)]))
+    assert keys("fct_prices")[moved.new_key] == 4 and moved.old_key not in keys("fct_prices") | keys("dim_products")
+    [again] = refresh.hand_over_keys(spark, root).collect()
+    assert (again.moved_facts, again.kept_facts) == (0, 4)
+
+
+def test_builds_compare_row_by_row(spark, tmp_path):
+    def build(dim, fact, trends):
+        return {"dim_products": spark.createDataFrame(dim, "product_key string, name string"),
+                "fct_prices": spark.createDataFrame(fact, "product_key string, price int"),
+                "mart_price_trends": spark.createDataFrame(trends, "vendor string, price_month string, n int")}
+
+    production = build([("a", "x"), ("b", None), ("c", "z")], [("a", 1)] * 3 + [("b", None)], [("v", "1", 1)])
+    candidate = build([("a", "y"), ("b", None), ("d", "z")], [("a", 1), ("b", None), ("b", None), ("e", 5)], [("v", "1", 1), ("v", "2", 1)])
+    found = {r.table_name: tuple(r)[1:] for r in refresh.compare_builds(production, candidate, str(tmp_path)).collect()}
+    assert found == {"dim_products": (3, 3, 1, 2, 2, 1), "fct_prices": (4, 4, 2, 2, 2, None), "mart_price_trends": (1, 2, 1, 0, 1, 0)}
+    written = snapshots.storage.read_table_segments(spark, f"{tmp_path}/fct_prices")
+    assert bag(written) == Counter([("a", 1, "removed", 2), ("b", None, "added", 1), ("e", 5, "added", 1)])
+    same = refresh.compare_builds(production, production, str(tmp_path / "same")).collect()
+    assert all((r.removed_rows, r.added_rows, r.changed_keys or 0) == (0, 0, 0) for r in same)
+
+
+def test_lookups_touch_few_files(spark, sf0001):
+    rows = refresh.clustered_fact(spark, sf0001).collect()
+    assert Counter(tuple(r)[:-1] for r in rows) == bag(StarModels.from_folder(spark, sf0001).fct_prices)
+    for column in ("product_key", "date_key"):
+        ranges = {}
+        for r in rows:
+            low, high = ranges.get(r.file, (r[column], r[column]))
+            ranges[r.file] = (min(low, r[column]), max(high, r[column]))
+        assert len(ranges) >= 64
+        for value, n in Counter(r[column] for r in rows).items():
+            if 8 * n < len(rows):
+                assert 4 * sum(low <= value <= high for low, high in ranges.values()) <= len(ranges)
+
+
+def test_sketches_answer_any_range(spark, tmp_path):
+    """Made-up prices of one vendor on 40 days, 400 a day."""
+    draw = random.Random(2)
+    rows = [("v", dt.datetime(2024, 2, 1) + dt.timedelta(days=day), Decimal(draw.randint(1, 99999)) / 100, str(draw.randrange(3000))) for day in range(40) for _ in range(400)]
+    facts = spark.createDataFrame(rows, "vendor string, observed_at timestamp_ntz, current_price decimal(10,2), product_key string")
+    stored = sketches.daily_sketches(facts)
+    stored.write.parquet(f"{tmp_path}/sketches")
+    stored = spark.read.parquet(f"{tmp_path}/sketches")
+    for days in (1, 7, 30):
+        found = {r.price_date: r for r in sketches.moving_figures(stored, days).collect()}
+        assert len(found) == 40
+        for end, r in found.items():
+            own = [row for row in rows if 0 <= (end - row[1].date()).days < days]
+            below, upto = (sum(test(row[2]) for row in own) for test in (lambda p: p < r.approx_median, lambda p: p <= r.approx_median))
+            assert r.observations == len(own) and below <= 0.52 * len(own) and upto >= 0.48 * len(own) and below < upto
+            exact = len({row[3] for row in own})
+            assert abs(r.approx_products - exact) <= 0.05 * exact
+
+
+def test_known_days_keep_their_summaries(spark, sf0001, tmp_path):
+    first = refresh.sketch_rollup(spark, sf0001, str(tmp_path))
+    before = snapshots.current(spark, str(tmp_path)).tables
+    assert bag(refresh.sketch_rollup(spark, sf0001, str(tmp_path))) == bag(first)
+    assert snapshots.current(spark, str(tmp_path)).tables == before
