@@ -12,7 +12,7 @@ from pricetide.plans.models import StarModels
 from pricetide.session import new_work_dir
 from pricetide.sources import archives, loads, storage
 from pricetide.sources.tables import read_table
-from pricetide.streaming import late_prices
+from pricetide.streaming import late_prices, scrape_runs
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,11 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, state_root: str | N
     # A pattern, as a stream takes a single file only through one.
     return late_prices.stream_late_arrivals(
         spark, f"{data_dir}/price_deliveries*.parquet", state_root or new_work_dir(spark, "late-prices"))
+
+
+def scrape_sessions(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """When each retailer's scraping runs started and ended, and how many prices
+    they brought. Give ``state_root`` to continue from earlier runs."""
+    products = StarModels.from_folder(spark, data_dir).int_products
+    return scrape_runs.follow_scrape_runs(
+        spark, f"{data_dir}/price_deliveries*.parquet", products, state_root or new_work_dir(spark, "scrape-runs"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions import month_start, parse_scrape_time
-from pricetide.sources import storage
+from pricetide.streaming.batches import process_new_files, read_results
 
 
 def count_months(prices: DataFrame) -> DataFrame:
@@ -41,15 +41,5 @@ def stream_late_arrivals(spark: SparkSession, deliveries: str, state_root: str,
     and return the report over all deliveries so far. Progress and counts are
     kept below ``state_root``."""
 
-    def add(batch: DataFrame, number: int) -> None:
-        storage.committed_output(spark, f"{state_root}/counts/batch={number}", lambda path: count_months(batch).write.parquet(path))
-
-    schema = spark.read.parquet(deliveries).schema
-    query = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(deliveries)
-        .writeStream.foreachBatch(add).option("checkpointLocation", f"{state_root}/progress").trigger(availableNow=True).start())
-    query.awaitTermination()
-    done = [f"{state_root}/counts/{name}" for name in storage.list_children(spark, f"{state_root}/counts")]
-    parts = [storage.committed_output(spark, path, lambda _: None) for path in done]
-    counts = spark.read.parquet(*parts) if parts else spark.createDataFrame([], "delivered_on date, price_month timestamp_ntz, rows long")
-    return late_arrivals(counts)
+    process_new_files(spark, deliveries, state_root, {"counts": count_months}, files_per_batch)
+    return late_arrivals(read_results(spark, state_root, "counts", "delivered_on date, price_month timestamp_ntz, rows long"))
