@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import normalize_upc
 from pricetide.operators import (
-    alerts, approx, claims, diagnostics, followers, identity, misspellings, pack_sizes, products, quality, staging, unit_comparison, vendors,
+    alerts, approx, claims, diagnostics, followers, identity, misspellings, pack_sizes, price_levels, products, promotions, quality, staging,
+    unit_comparison, vendors,
 )
 from pricetide.operators.joins import lookup_join
 from pricetide.plans.models import StarModels, replace_table
@@ -233,6 +234,21 @@ def misspelt_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return misspellings.misspelt_product_links(identity.int_products(staging.stg_products(read_table(spark, data_dir, "product_deliveries"))))
 
 
+def price_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which products' prices moved to a lasting new level."""
+    return price_levels.price_level_breaks(_models(spark, data_dir).valid_facts)
+
+
+def vendor_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each vendor is overall, month by month."""
+    return price_levels.vendor_price_levels(_models(spark, data_dir).trend_rows)
+
+
+def joint_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that a vendor puts on sale in the same weeks."""
+    return promotions.joint_sales(_models(spark, data_dir).valid_facts)
+
+
 # Approximate aggregates and samples ----------------------------------------------
 
 def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
