@@ -99,10 +99,11 @@ def typed_prices(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     return classified(parsed_prices(raw, keep))
 
 
-def dedup_rank(*then) -> F.Column:
-    """Row number within one (daily id, scrape time); 1 is the survivor. Rows
-    equal in every column are ordered by ``then``."""
-    w = Window.partitionBy("product_daily_id", "observed_at").orderBy(
+def dedup_rank(*then, within: tuple = ()) -> F.Column:
+    """Row number within one (daily id, scrape time), and the columns of
+    ``within``; 1 is the survivor. Rows equal in every column are ordered by
+    ``then``."""
+    w = Window.partitionBy("product_daily_id", "observed_at", *within).orderBy(
         *[F.col(c).asc_nulls_last() for c in _DEDUP_ORDER], *then
     )
     return F.row_number().over(w)
@@ -119,6 +120,18 @@ def dedup_prices(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", dedup_rank()).where(F.col("_rank") == 1).drop("_rank")
 
 
+def dedup_history(rows: DataFrame) -> DataFrame:
+    """The survivors of ``dedup_prices`` after every delivery: each row that
+    was the best so far when delivered (``delivered_on``), with the delivery
+    that replaced it (``replaced_on``; NULL if none did)."""
+    best = rows.withColumn("_rank", dedup_rank(within=("delivered_on",))).where("_rank = 1")
+    place = best.withColumn("_place", F.struct(*[x for i, c in enumerate(_DEDUP_ORDER) for x in (F.isnull(c).alias(f"none{i}"), F.col(c).alias(f"text{i}"))]))
+    by_day = Window.partitionBy("product_daily_id", "observed_at").orderBy("delivered_on")
+    before = F.min("_place").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    kept = place.withColumn("_before", before).where("_before is null or _place < _before")
+    return kept.withColumn("replaced_on", F.lead("delivered_on").over(by_day)).drop("_rank", "_place", "_before")
+
+
 def stg_prices(raw: DataFrame) -> DataFrame:
     """Typed, classified, deduplicated prices. Formats are assigned after
     the deduplication shuffle, to the surviving rows only."""

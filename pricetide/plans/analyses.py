@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import normalize_upc
 from pricetide.operators import (
-    alerts, approx, claims, diagnostics, followers, identity, misspellings, pack_sizes, price_levels, products, promotions, quality, staging,
-    unit_comparison, vendors,
+    alerts, approx, claims, diagnostics, followers, identity, misspellings, pack_sizes, price_levels, products, promotions, quality, revisions,
+    staging, unit_comparison, vendors,
 )
 from pricetide.operators.joins import lookup_join
 from pricetide.plans.models import StarModels, replace_table
@@ -249,6 +249,11 @@ def joint_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.joint_sales(_models(spark, data_dir).valid_facts)
 
 
+def trend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late deliveries revised the published monthly vendor prices."""
+    return revisions.trend_revisions(read_table(spark, data_dir, "price_deliveries"), _models(spark, data_dir).int_products)
+
+
 # Approximate aggregates and samples ----------------------------------------------
 
 def approx_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
