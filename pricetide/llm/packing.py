@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.texts import map_texts, saved
 from pricetide.llm.tokenizer import encoder
+from pricetide.operators.joins import fits_broadcast
 
 
 @dataclass
@@ -116,27 +117,34 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> Plan:
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most ``capacity`` ids: doc_id, piece, start,
-    length, ids_crc32 and, if asked for, the ids themselves.
+    length, ids_crc32, the ids themselves if asked for, and the piece's number
+    ``nth`` (from 0) among those of its length that its ``task`` made.
 
     A document is its text's ids and then ``end_id``; a NULL text is empty.
     Longer ones are cut from the end, so only the first piece can be short.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def pieces(ids: np.ndarray) -> list[dict]:
-        cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-        return [
-            {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes()), "ids": ids[a:b].view("<i4") if keep_ids else None}
-            for a, b in zip(cuts, cuts[1:])
-        ]
-
     def make():
-        ids, end = encoder(spec.value).ids, np.array([end_id], "<u4")
-        return lambda texts: [[pieces(np.concatenate([ids(text), end])) for text in texts]]
+        ids_of, end = encoder(spec.value).ids, np.array([end_id], "<u4")
+        made = [0] * (capacity + 1)
+
+        def pieces(text: str | None) -> list[dict]:
+            ids = np.concatenate([ids_of(text), end])
+            cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+            found = []
+            for a, b in zip(cuts, cuts[1:]):
+                found.append({"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes()),
+                              "ids": ids[a:b].view("<i4") if keep_ids else None, "nth": made[b - a]})
+                made[b - a] += 1
+            return found
+
+        return lambda texts: [[pieces(text) for text in texts]]
 
-    cut = map_texts(docs.select("doc_id", "text"), make, "pieces array<struct<start:long,length:long,ids_crc32:long,ids:array<int>>>")
-    columns = ["doc_id", "piece", "p.start", "p.length", "p.ids_crc32", *["p.ids"] * keep_ids]
-    return cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select(*columns)
+    cut = map_texts(docs.select("doc_id", "text"), make,
+                    "pieces array<struct<start:long,length:long,ids_crc32:long,ids:array<int>,nth:long>>")
+    columns = ["doc_id", "piece", "p.start", "p.length", "p.ids_crc32", *["p.ids"] * keep_ids, "p.nth", "task"]
+    return cut.select("doc_id", F.spark_partition_id().alias("task"), F.posexplode("pieces").alias("piece", "p")).select(*columns)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
@@ -145,17 +153,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
     an empty table gives an empty result."""
     spark = docs.sparkSession
     cut = saved(token_pieces(docs, tokenizer, capacity, end_id, keep_ids), "token-pieces")
-    counts = {row["length"]: row["count"] for row in cut.groupBy("length").count().collect()}  # capacity rows at most
+    # Pieces of one length are ranked by task, then by their number within it,
+    # so only the counts are shuffled and not the ids.
+    made = saved(cut.groupBy("length", "task").count(), "piece-counts")
+    counts = {row["length"]: row["count"] for row in made.groupBy("length").agg(F.sum("count").alias("count")).collect()}  # capacity rows at most
     plan = pack_lengths(counts, capacity)
-    # Ranks run within (length, salt), so copies of one document, all of one
-    # length, are numbered by many tasks; each salt starts where the last ended.
-    salts = 16 + sum(counts.values()) // 65536
-    salted = cut.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(salts)))
-    starts = salted.groupBy("length", "salt").count().select(
-        "length", "salt",
-        (F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")).alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids_crc32"))
-    ranked = salted.withColumn("within", within - 1).join(starts, ["length", "salt"])
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    starts = made.select("length", "task", earlier.alias("before"))
+    ranked = cut.join(F.broadcast(starts) if fits_broadcast(starts) else starts, ["length", "task"])
 
     runs = np.array(sorted(plan.runs) or [(0, 0, 0, 0)], np.int64)
     places = spark.sparkContext.broadcast((runs[:, 0] << 40 | runs[:, 1], runs[:, 1], runs[:, 2], runs[:, 3]))
@@ -166,5 +171,5 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
         run = np.searchsorted(keys, length.to_numpy() << 40 | rank.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": sequences[run] + rank.to_numpy() - ranks[run], "offset": offsets[run]})
 
-    placed = ranked.withColumn("at", place("length", F.col("before") + F.col("within")))
-    return placed.select(*cut.columns, "at.sequence_id", "at.offset")
+    placed = ranked.withColumn("at", place("length", F.col("before") + F.col("nth")))
+    return placed.select(*[c for c in cut.columns if c not in ("nth", "task")], "at.sequence_id", "at.offset")

@@ -129,7 +129,7 @@ def test_small_plans_are_optimal():
 def test_pieces_round_trip(documents, tokenizer_spec):
     texts = [*ODD_TEXTS, "the same", "the same"]
     docs = documents([*enumerate(texts), (None, "no id")])
-    rows = packing.pack(docs, tokenizer_spec, capacity=64, keep_ids=True).collect()
+    rows = packing.pack(docs.repartition(5), tokenizer_spec, capacity=64, keep_ids=True).collect()
     ours = Encoder(tokenizer_spec)
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -140,3 +140,11 @@ def test_pieces_round_trip(documents, tokenizer_spec):
     for before, now in zip([(None, 0, 0), *places], places):
         assert now[1] == (before[1] + before[2] if before[0] == now[0] else 0) and now[1] + now[2] <= 64
     assert packing.pack(documents([]), tokenizer_spec).count() == 0
+
+
+def test_places_do_not_depend_on_how_counts_are_joined(documents, tokenizer_spec, monkeypatch):
+    docs = documents([(i, "word " * (i % 90)) for i in range(400)]).repartition(7)
+    monkeypatch.setattr(packing, "fits_broadcast", lambda frame: False)
+    spans = sorted((r.sequence_id, r.offset, r.length) for r in packing.pack(docs, tokenizer_spec, capacity=64).collect())
+    for before, now in zip([(None, 0, 0), *spans], spans):
+        assert now[1] == (before[1] + before[2] if before[0] == now[0] else 0) and now[1] + now[2] <= 64
