@@ -17,7 +17,7 @@ from pricetide.functions.identity import UNKNOWN_KEY
 from pricetide.functions.numeric import share_pct
 from pricetide.operators.joins import DEFAULT_BROADCAST_BYTES, fits_broadcast
 from pricetide.operators.staging import dedup_rank, product_keep_condition, typed_prices
-from pricetide.session import cut_lineage
+from pricetide.session import cut_lineage, stored
 from pricetide.sources.tables import PRODUCT_COLUMNS, raw_prices, require_columns
 
 
@@ -111,12 +111,14 @@ def product_rejects(raw: DataFrame) -> DataFrame:
 def price_rejects(raw: DataFrame) -> DataFrame:
     """Raw price rows staging drops: unparseable times, and rows that lose
     the deduplication of their (id, time)."""
-    t = typed_prices(raw.withColumn("raw_row", _raw_json(raw.columns)), keep=["raw_row"])
+    typed = typed_prices(raw.withColumn("raw_row", _raw_json(raw.columns)), keep=["raw_row"])
+    t = stored(typed.withColumn("_row", F.monotonically_increasing_id()), "numbered-prices")
     bad = t.where(F.col("observed_at").isNull()).select(F.lit("bad_time").alias("reason"), "raw_row")
-    dup = (
-        t.where(F.col("observed_at").isNotNull()).withColumn("_rank", dedup_rank())
-        .where(F.col("_rank") > 1).select(F.lit("duplicate").alias("reason"), "raw_row")
-    )
+    # Survivors are found by a top-1 and taken away by row number, so the copies
+    # of one (id, time) never meet in one task.
+    timed = t.where(F.col("observed_at").isNotNull())
+    kept = timed.withColumn("_rank", dedup_rank("_row")).where(F.col("_rank") == 1).select("_row")
+    dup = timed.join(kept, "_row", "left_anti").select(F.lit("duplicate").alias("reason"), "raw_row")
     return bad.unionByName(dup).select(F.lit("price").alias("source"), "reason", "raw_row")
 
 

@@ -1,6 +1,7 @@
 """Jobs over small raw tables whose results are worked out by hand. All rows
 are made up for the tests."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import prices_df, products_df
 from pricetide.operators.matching import match_products_without_upc
-from pricetide.operators import identity, staging
+from pricetide.operators import diagnostics, identity, staging
 from pricetide.operators.pack_sizes import exact_size
 from pricetide.operators.unit_comparison import price_per_measure
 from pricetide.plans import analyses, loads, models
@@ -75,6 +76,13 @@ def test_dropped_rows_are_quarantined_unchanged(spark, folder, tmp_path):
         assert len(rows) == 4 and any('" 3.00"' in r.raw_row for r in rows) and any('"2.00"' in r.raw_row for r in rows)
 
 
+def test_all_copies_of_one_price_but_one_are_dropped(spark):
+    row = ("1", "2024-02-01 10:00:00", "1.00")
+    raw = prices_df(spark, [*[row] * 40, ("1", "2024-02-01 10:00:00", "0.90"), *[(None, *row[1:])] * 3]).repartition(5)
+    dropped = Counter(r.raw_row for r in diagnostics.price_rejects(raw).collect())
+    assert sorted(dropped.values()) == [2, 40] and not any('"0.90"' in text for text in dropped)
+
+
 def test_fact_and_trends_are_written_and_replaced(spark, folder, tmp_path):
     data = folder([("1", "Metro", "Milk")], [("1", "2024-02-01 10:00:00", "2.00"), ("9", "2024-02-01 10:00:00", "2.00")])
     for name, rows in (("fct_prices", 2), ("mart_price_trends", 1)):
