@@ -127,6 +127,15 @@ def test_fewer_weeks_than_asked_for(spark):
     assert promotions.joint_sales(facts.limit(0)).collect() == []
 
 
+def test_products_meet_only_under_shared_weeks(spark):
+    # Made-up weeks: 300 products are on sale in the same week, and hardly any two in three.
+    weeks = {f"p{i:03}": [0, 1 + i % 40, 41 + i % 37] for i in range(300)} | {"q": [0, 1, 41, 90, 91], "r": [0, 1, 41, 91, 92]}
+    own = [("v", key, [dt.date(2025, 1, 6) + dt.timedelta(weeks=w) for w in found]) for key, found in weeks.items()]
+    found = promotions.sharing_weeks(spark.createDataFrame(own, "vendor string, product_key string, weeks array<date>"), 3).collect()
+    assert {(r.rest[0], r.last): len(r.weeks) for r in found} == {("p000", "q"): 3, ("p000", "r"): 3, ("q", "r"): 4}
+    assert len(found) == 3
+
+
 def test_whole_tables(spark, sf0001):
     assert analyses.price_level_breaks(spark, sf0001).columns == ["product_key", "break_date", "vendor", "prev_price", "price", "change_pct"]
     assert analyses.vendor_price_levels(spark, sf0001).columns == ["price_month", "vendor", "vendor_group", "barcodes", "price_level"]
