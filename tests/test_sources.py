@@ -22,6 +22,26 @@ def test_loader_dialect(spark, tmp_path):
                                                   ("3", None, None)]
 
 
+def test_a_file_is_split_across_tasks(spark, tmp_path):
+    # Made-up deliveries: values with and without line breaks, some of them longer than a block.
+    values = {"plain": [f"{i}, \"x\"" for i in range(3000)], "broken": [f"{i}\n" * (i % 3) + "\n \"a\",\r\n" * (700 * (i == 50)) + "z" for i in range(3000)]}
+    small = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        for name, texts in values.items():
+            quoted = ['"{}"'.format(v.replace('"', '""')) for v in texts]
+            (tmp_path / name).write_bytes("\n".join(["\ufeff id , text ", *(f"{i}, {v}" for i, v in enumerate(quoted))]).encode())
+            rows = csv.raw_csv_scan(spark, str(tmp_path / name))
+            assert rows.columns == ["ID", "TEXT"]
+            assert sorted((int(r.ID), r.TEXT) for r in rows.collect()) == list(enumerate(texts))
+            assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def test_declared_dialect_keeps_spaces(spark, tmp_path):
     # Made-up product rows with padding, a quoted comma and the NULL text.
     path = tmp_path / "d.csv"
