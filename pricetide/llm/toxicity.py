@@ -12,9 +12,10 @@ over the whole text and over its most toxic stretches, and that of its words.
 A logistic curve fitted on documents that the models haven't counted turns it
 into a probability.
 
-Counts come from whole texts of a sample of labelled documents, whose size is a
-parameter. The table of log ratios is sent to every task, so scoring is one
-pass over the corpus and moves no text.
+Counts come from the whole texts of all labelled documents, and so does the
+curve. The table of log ratios is sent to every task, so scoring is one pass
+over the corpus and moves no text. It grows with the number of different parts,
+which rises much more slowly than the corpus.
 """
 
 from __future__ import annotations
@@ -190,15 +191,30 @@ class ToxicityModel:
     weights: np.ndarray  # one per kind of evidence, then the constant
 
 
-def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Logistic regression by Newton steps on standardised evidence."""
-    center, scale = evidence.mean(axis=0), evidence.std(axis=0) + 1e-6
-    x = np.hstack([(evidence - center) / scale, np.ones((len(evidence), 1))])
-    weights = np.zeros(x.shape[1])
+def fit_curve(measured: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Logistic regression by Newton steps on standardised evidence, over rows
+    (toxic, evidence). A step sums up its rows inside the tasks that hold them."""
+    each = [F.col("evidence")[i] for i in range(_KINDS)]
+    found = measured.agg(*(F.avg(e) for e in each), *(F.stddev_pop(e) for e in each)).first()
+    center, scale = np.array(found[:_KINDS]), np.array(found[_KINDS:]) + 1e-6
+    weights = np.zeros(_KINDS + 1)
+
+    def sums(batches):
+        total = np.zeros((_KINDS + 1, _KINDS + 2))
+        for batch in batches:
+            evidence = batch.column("evidence").flatten().to_numpy(zero_copy_only=False).reshape(-1, _KINDS)
+            x = np.hstack([(evidence - center) / scale, np.ones((len(evidence), 1))])
+            odds = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            total[:, 0] += x.T @ (odds - batch.column("toxic").to_numpy(zero_copy_only=False))
+            total[:, 1:] += (x * (odds * (1 - odds))[:, None]).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()])], names=["sums"])
+
     for _ in range(30):
-        odds = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (odds - toxic) + 0.1 * weights
-        weights -= np.linalg.solve((x * (odds * (1 - odds))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+        total = sum(np.array(r["sums"]) for r in measured.mapInArrow(sums, "sums array<double>").collect()).reshape(_KINDS + 1, -1)
+        step = np.linalg.solve(total[:, 1:] + 0.1 * np.eye(len(weights)), total[:, 0] + 0.1 * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-12:
+            break
     return center, scale, weights
 
 
@@ -209,33 +225,23 @@ def with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, lambda: lambda texts: [evidence(texts, *sent.value)], "evidence array<double>")
 
 
-def drawn(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows (doc_id, text, ...), all if there are fewer, chosen
-    by a hash of both."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id", "text", F.lit("draw")), F.lit(1 << 30)) < int(share * (1 << 30)))
-
-
-def train(labelled: DataFrame, counted_rows: int = 200_000, curve_rows: int = 20_000) -> ToxicityModel:
+def train(labelled: DataFrame) -> ToxicityModel:
     """Fit on rows (doc_id, text, toxic); rows with a NULL label are ignored.
 
-    Four fifths of the documents are counted, from about ``counted_rows`` of
-    them at most, which bounds the table of ratios that every task receives:
-    12 bytes for each different part of their whole texts. The rest fit the
-    curve, from about ``curve_rows`` at most. Without both classes every score
-    is 0.5.
+    Four fifths of the documents are counted and the rest fit the curve. Every
+    task receives 12 bytes for each different part of the counted texts.
+    Without both classes every score is 0.5.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
     fifth = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5))
-    counts = saved(count_pieces(drawn(rows.where(fifth > 0), counted_rows)), "toxicity-counts")
+    counts = saved(count_pieces(rows.where(fifth > 0)), "toxicity-counts")
     table = log_ratios(counts).toArrow()
     codes, ratios = table["code"].to_numpy(), table["ratio"].to_numpy()
     order = np.argsort(codes)
     model = ToxicityModel(codes[order], ratios[order], np.zeros(_KINDS), np.ones(_KINDS), np.zeros(_KINDS + 1))
-    measured = with_evidence(drawn(rows.where(fifth == 0), curve_rows), model).select("toxic", "evidence").collect()
-    toxic = np.array([r["toxic"] for r in measured], float)
-    if len(set(toxic)) == 2:
-        model.center, model.scale, model.weights = fit_curve(np.array([r["evidence"] for r in measured]), toxic)
+    measured = saved(with_evidence(rows.where(fifth == 0), model).select("toxic", "evidence"), "toxicity-evidence")
+    if measured.select("toxic").distinct().count() == 2:
+        model.center, model.scale, model.weights = fit_curve(measured)
     return model
 
 
