@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.session import stored
+
 
 def one_slip_apart(a: str, b: str) -> F.Column:
     """Whether two texts are equal, or equal but for one character inserted,
@@ -33,13 +35,16 @@ def misspelt_product_links(products: DataFrame) -> DataFrame:
     """
     named = products.where("upc is null and sku is null and product_name <> ''").groupBy("product_key").agg(
         F.first("vendor").alias("vendor"), F.first("units").alias("units"), F.first("product_name").alias("name"), F.count("*").alias("rows"))
-    named = named.withColumn("lower", F.lower("name")).withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
+    named = stored(named.withColumn("lower", F.lower("name")).withColumn("digits", F.regexp_replace("name", "[^0-9]", "")), "names")
     shorter = F.transform(F.sequence(F.lit(1), F.length("lower")), lambda i: F.concat(F.substr(F.col("lower"), F.lit(1), i - 1), F.substr(F.col("lower"), i + 1)))
-    listed = named.withColumn("spelling", F.explode(F.array_distinct(F.transform(
-        F.array_append(shorter, F.col("lower")), lambda s: F.xxhash64("vendor", "units", F.col("units").isNull(), "digits", s)))))
-    one, other = (listed.select("spelling", *(F.col(c).alias(f"{side}_{c}") for c in named.columns)) for side in ("a", "b"))
-    pairs = one.join(other, "spelling").where("a_product_key < b_product_key").drop("spelling").where(
-        "a_vendor = b_vendor and a_units <=> b_units and a_digits = b_digits").where(one_slip_apart("a_lower", "b_lower")).distinct()
+    listed = named.select("product_key", F.explode(F.array_distinct(F.transform(
+        F.array_append(shorter, F.col("lower")), lambda s: F.xxhash64("vendor", "units", F.col("units").isNull(), "digits", s)))).alias("spelling"))
+    # Two names share many spellings, so their texts are compared only once paired.
+    one, other = (listed.select("spelling", F.col("product_key").alias(f"{side}_product_key")) for side in ("a", "b"))
+    pairs = one.join(other, "spelling").where("a_product_key < b_product_key").drop("spelling").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(named.select(*(F.col(c).alias(f"{side}_{c}") for c in named.columns)), f"{side}_product_key")
+    pairs = pairs.where("a_vendor = b_vendor and a_units <=> b_units and a_digits = b_digits").where(one_slip_apart("a_lower", "b_lower"))
     kept = F.col("a_rows") >= F.col("b_rows")
     pick = lambda field, first: F.when(kept == F.lit(first), F.col(f"a_{field}")).otherwise(F.col(f"b_{field}"))
     return pairs.select(
