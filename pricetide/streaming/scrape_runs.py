@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import micros, parse_scrape_time, trim_spaces
 from pricetide.operators.joins import lookup_join
+from pricetide.session import stored
 from pricetide.streaming.batches import process_new_files, read_results
 
+# Every batch sends the vendors of all products to each task anew, so only a
+# small table is sent; a larger one is joined by a shuffle.
+_SENT_BYTES = 4 * 1024 * 1024
 RUNS = "vendor string, started_at timestamp_ntz, ended_at timestamp_ntz, rows bigint"
 
 
@@ -29,7 +33,7 @@ def runs_within_days(prices: DataFrame, vendors: DataFrame, minutes: int) -> Dat
     whose prices they are; an id with several vendors counts for each, one with
     none for 'unknown'."""
     times = prices.select(trim_spaces(F.col("product_id")).alias("product_daily_id"), parse_scrape_time(F.col("nowtime")).alias("at"))
-    named = lookup_join(times, vendors, "product_daily_id", "left").withColumn("vendor", F.coalesce("vendor", F.lit("unknown")))
+    named = lookup_join(times, vendors, "product_daily_id", "left", _SENT_BYTES).withColumn("vendor", F.coalesce("vendor", F.lit("unknown")))
     # Session windows that touch are merged, and a pause of ``minutes`` must part
     # them. Grouped by day as well, so a vendor with most prices spreads over its days.
     return named.groupBy("vendor", F.col("at").cast("date").alias("day"), F.session_window("at", f"{minutes * 60_000_000 - 1} microseconds")).agg(
@@ -58,7 +62,7 @@ def follow_scrape_runs(spark: SparkSession, deliveries: str, vendors: DataFrame,
     ``state_root``, like the runs and the stream's progress.
     """
     on_time = is_on_time(late_after_days)
-    vendors = vendors.select("product_daily_id", "vendor").distinct()
+    vendors = stored(vendors.select("product_daily_id", "vendor").distinct(), "vendors")
     process_new_files(spark, deliveries, state_root, {
         "runs": lambda batch: runs_within_days(batch.where(on_time), vendors, minutes),
         "late": lambda batch: batch.where(~on_time),
