@@ -127,6 +127,14 @@ def test_keys_follow_a_barcode(spark, tmp_path):
     assert (again.moved_facts, again.kept_facts) == (0, 4)
 
 
+def test_gathered_rows_stay_in_their_partitions(spark, tmp_path):
+    star = snapshots.current(spark, str(tmp_path)).draft()
+    rows = spark.range(40).selectExpr("id", "concat('p', id % 4) as part")
+    star.put("t", star.write("t", rows, "part"), [f"p{i}" for i in range(4)])
+    again = star.write("t", star.read("t").selectExpr("id", "concat('p', id % 4) as part"), "part", gathered=True)
+    assert {p: bag(spark.read.parquet(path)) for p, path in again.items()} == {p: bag(star.read("t", [p])) for p in star.tables["t"]}
+
+
 def test_builds_compare_row_by_row(spark, tmp_path):
     def build(dim, fact, trends):
         return {"dim_products": spark.createDataFrame(dim, "product_key string, name string"),
@@ -143,6 +151,15 @@ def test_builds_compare_row_by_row(spark, tmp_path):
     assert all((r.removed_rows, r.added_rows, r.changed_keys or 0) == (0, 0, 0) for r in same)
 
 
+def test_shared_partitions_need_no_comparison(spark, deliveries, tmp_path):
+    old, new = (refresh.apply_delivery(spark, str(tmp_path / "star"), *d) for d in deliveries)
+    assert old.unshared(new, "fct_prices") == ["2024-03", "2024-05", "2024-06", "2027-01"]
+    builds = [{t: refresh.read_star(star, t) for t in TABLES} for star in (old, new)]
+    unshared = {t: tuple(refresh.read_star(star, t, old.unshared(new, t)) for star in (old, new)) for t in TABLES}
+    whole = bag(refresh.compare_builds(*builds, str(tmp_path / "whole")))
+    assert bag(refresh.compare_builds(*builds, str(tmp_path / "parts"), unshared)) == whole
+
+
 def test_lookups_touch_few_files(spark, sf0001):
     rows = refresh.clustered_fact(spark, sf0001).collect()
     assert Counter(tuple(r)[:-1] for r in rows) == bag(StarModels.from_folder(spark, sf0001).fct_prices)
