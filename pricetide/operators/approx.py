@@ -53,7 +53,7 @@ def _uniform(seed: int, cols: list, i) -> F.Column:
     return (F.pmod(h, F.lit(2 ** 53)).cast("double") + 0.5) / _TWO_53
 
 
-def price_audit_sample(valid: DataFrame, k: int = 25, seed: int = 17) -> DataFrame:
+def price_audit_sample(valid: DataFrame, k: int = 25, seed: int = 17, copies: str | None = None) -> DataFrame:
     """Exactly min(k, n) valid facts per vendor and month, drawn uniformly
     without replacement and repeatably for a seed.
 
@@ -65,12 +65,17 @@ def price_audit_sample(valid: DataFrame, k: int = 25, seed: int = 17) -> DataFra
     the first order statistics of m uniforms (each from a hash of the seed,
     the fact and its rank), so at most k rows per distinct fact go on. The
     k smallest per group are a top-k per task before the shuffle.
+
+    Where the number of identical facts is known, ``copies`` names its column
+    and ``valid`` holds each different fact once, so that no task has to keep
+    its facts in memory to count them.
     """
     facts = valid.select(
         "vendor", month_start(F.col("observed_at")).alias("price_month"), "product_key", "observed_at",
-        "current_price", "is_on_sale", "product_daily_id", "price_format", "old_price")
-    content = facts.columns
-    counted = facts.groupBy(*content).agg(F.count(F.lit(1)).alias("_m"))
+        "current_price", "is_on_sale", "product_daily_id", "price_format", "old_price",
+        *([F.col(copies).alias("_m")] if copies else []))
+    content = [c for c in facts.columns if c != "_m"]
+    counted = facts if copies else facts.groupBy(*content).agg(F.count(F.lit(1)).alias("_m"))
     keys = [F.col(c) for c in content]
     m = F.col("_m")
 

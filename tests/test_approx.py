@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pricetide.operators import approx
 from pricetide.functions import month_start
+from pricetide.plans import analyses
 from pricetide.plans.models import StarModels
 from pyspark.sql import functions as F
 
@@ -68,6 +69,15 @@ def test_audit_sample_sizes_validity_and_repeatability(spark, sf001):
     assert Counter(map(tuple, other_seed)) != Counter(map(tuple, sample))
 
 
+def test_audit_sample_of_counted_copies(spark, sf001):
+    """Counting equal product rows before they multiply prices changes no draw."""
+    m = StarModels.from_folder(spark, sf001)
+    counted = analyses.price_audit_sample(spark, sf001)
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, approx.price_audit_sample(m.valid_facts).collect()))
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [product_daily_id" in plan and "Aggregate [vendor" not in plan  # no facts are grouped
+
+
 def test_audit_sample_counts_copies_once_each(spark):
     # Made-up group: 6 distinct valid facts plus one fact repeated 4 times.
     import datetime as dt
