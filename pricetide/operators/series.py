@@ -2,11 +2,10 @@
 
 A window partitioned by product alone would send every observation of a
 heavily scraped product to one task. Here each product's points are ordered
-within (product, day) partitions, and a small per-(product, day) summary
-carries what crosses a day boundary (the last point of the previous day with
-points, or a running count), so the work spreads over days while staying
-exact. The points are checkpointed once, since both the ordering and the
-summary read them.
+within its months or days, and only what crosses their boundaries (the first and
+last point of a month, or a running count per day) is ordered by product, so the
+work spreads over time while staying exact. The points are checkpointed once,
+since both steps read them.
 """
 
 from __future__ import annotations
@@ -14,26 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions import month_start
 from pricetide.session import cut_lineage
 
 
 def with_previous_point(points: DataFrame, key: str, ts: str, values: list[str]) -> DataFrame:
     """Add ``prev_<ts>`` and ``prev_<value>`` for each point: the point of
     the same key just before it in time (NULL for the first). ``points``
-    must hold one row per (key, ts)."""
-    p = cut_lineage(points.withColumn("_day", F.col(ts).cast("date")))
-    local = Window.partitionBy(key, "_day").orderBy(ts)
-    p = p.withColumn("_lag", F.lag(F.struct(F.col(ts).alias("t"), *[F.col(v) for v in values])).over(local))
-    last = p.groupBy(key, "_day").agg(
-        F.max_by(F.struct(F.col(ts).alias("t"), *[F.col(v) for v in values]), F.col(ts)).alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    carry = last.select(key, "_day", F.lag("_last").over(by_day).alias("_carry"))
-    p = p.join(carry, [key, "_day"], "left")
-    prev = F.coalesce(F.col("_lag"), F.col("_carry"))
-    return p.select(
+    must hold one row per (key, ts).
+
+    Points are ordered within (key, month). Only the first and last point of
+    each are then ordered by key alone, which gives the first its previous one."""
+    point = F.struct(F.col(ts).alias("t"), *[F.col(v) for v in values])
+    local = Window.partitionBy(key, "_month").orderBy(ts)
+    p = cut_lineage(points.withColumn("_month", month_start(F.col(ts))).withColumns(
+        {"_prev": F.lag(point).over(local), "_last": F.lead(ts).over(local).isNull()}))
+    first = F.col("_prev").isNull()
+    ends = p.where(first | F.col("_last")).withColumn("_before", F.lag(point).over(Window.partitionBy(key).orderBy(ts)))
+    placed = p.where(~first).unionByName(ends.where(first).withColumn("_prev", F.col("_before")).drop("_before"))
+    return placed.select(
         *points.columns,
-        prev["t"].alias(f"prev_{ts}"),
-        *[prev[v].alias(f"prev_{v}") for v in values],
+        F.col("_prev")["t"].alias(f"prev_{ts}"),
+        *[F.col("_prev")[v].alias(f"prev_{v}") for v in values],
     )
 
 

@@ -56,6 +56,16 @@ def test_previous_point_matches_brute_force(spark):
     assert got == expected
 
 
+def test_previous_points_need_one_shuffle_and_no_join(spark):
+    """Made-up points: the first of a month follows the last of an earlier one."""
+    days = ["2024-01-05", "2024-01-20", "2024-04-02", "2024-04-03", "2024-05-01"]
+    df = spark.createDataFrame([("a", d, i) for i, d in enumerate(days)] + [("b", "2024-04-01", 9)], "k string, ts string, v int")
+    found = with_previous_point(df.withColumn("ts", F.col("ts").cast("timestamp_ntz")), "k", "ts", ["v"])
+    assert sorted((r.k, r.v, r.prev_v) for r in found.collect()) == [("a", 0, None)] + [("a", i, i - 1) for i in range(1, 5)] + [("b", 9, None)]
+    plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_runs_match_brute_force(spark):
     rows = _points()
     df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v int, f boolean")
