@@ -1,6 +1,8 @@
 """Round trips through delivered files and raw tables, each in a fresh
 folder: CSV dialects, segmented tables, archives and loads."""
 
+import io
+import threading
 import zipfile
 
 import pytest
@@ -130,6 +132,20 @@ def test_missing_columns_stop_the_run(spark):
     assert report["PRODUCT_ID"] and report["NOWTIME"] and not report["OTHER"]
 
 
+def test_next_chunk_is_read_while_one_is_in_use():
+    started = threading.Semaphore(0)
+
+    class Source(io.BytesIO):
+        def read(self, size=-1):
+            started.release()
+            return super().read(size)
+
+    chunks = archives.read_ahead(Source(b"abcdefgh"), 3)
+    assert next(chunks) == b"abc"
+    assert started.acquire(timeout=5) and started.acquire(timeout=5)
+    assert list(chunks) == [b"def", b"gh"]
+
+
 def test_extraction_splits_at_record_boundaries(spark, tmp_path):
     # Made-up CSV whose quoted values hold line breaks, commas and doubled
     # quotes, cut into many small parts.
